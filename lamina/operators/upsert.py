@@ -154,9 +154,10 @@ def fail_on_keys(df: DataFrame, bad_keys: DataFrame, keys: Sequence[str], messag
     output column, which column pruning cannot remove, so it runs inside the
     same job as the write instead of as a separate pass.
     """
-    flagged = bad_keys.dropDuplicates().withColumn("_bad", F.lit(True))
+    flagged = bad_keys.select(*[F.col(k).alias(f"_bad_{k}") for k in keys]).dropDuplicates() \
+                      .withColumn("_bad", F.lit(True))
     first = df.columns[0]
-    joined = df.join(flagged, null_safe_equal(df, flagged, keys), "left")
+    joined = df.join(flagged, null_safe_equal(df, flagged, keys, [f"_bad_{k}" for k in keys]), "left")
     return joined.select(
         F.when(F.col("_bad").isNotNull(), F.raise_error(F.lit(message)).cast(df.schema[first].dataType))
          .otherwise(df[first]).alias(first),

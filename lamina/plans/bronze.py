@@ -124,3 +124,15 @@ def bronze_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Bronze rows of every entity straight from the landing tables, without writing."""
     return {e.name: bronze_rows(e, delivered(spark, source_dir, e.file)) for e in ENTITIES}
+
+
+#: Reference SQL (DuckDB) for the raw snapshot tables after loading every delivered day.
+BRONZE_BRANDS_SQL = "SELECT id, nome, delivery_dt AS aud_partition_dt, 'marca.csv' AS aud_source FROM marca"
+BRONZE_PRODUCTS_SQL = ("SELECT id, id_marca, nome, categoria, delivery_dt AS aud_partition_dt, "
+                       "'produto.csv' AS aud_source FROM produto")
+BRONZE_TARGETS_SQL = ("SELECT CAST(ano AS VARCHAR) || '-' || CAST(mes AS VARCHAR) AS month_id, id_marca, vlr_meta, "
+                      "delivery_dt AS aud_partition_dt, 'meta.csv' AS aud_source FROM meta")
+BRONZE_ORDERS_SQL = ("SELECT id, data AS data_pedido_dt, strftime(data, '%Y-%-m') AS month_id, sgl_uf_entrega, "
+                     "vlr_total, delivery_dt AS aud_partition_dt, 'pedido.csv' AS aud_source FROM pedido")
+BRONZE_ORDER_ITEMS_SQL = ("SELECT id_pedido, id_produto, vlr_unitario, qtd_produto, flg_cancelado, "
+                          "delivery_dt AS aud_partition_dt, 'pedido_item.csv' AS aud_source FROM pedido_item")

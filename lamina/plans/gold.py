@@ -91,6 +91,16 @@ def gold_rows(orders: DataFrame, lines: DataFrame, products: DataFrame, brands:
     return conform(_gold_select(joined, day, day), GOLD_SCHEMA)
 
 
+def analysis_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Analysis rows from the final current-state tables, computed without writing.
+
+    Audit dates are left null; reports over the analysis table use only its
+    business columns.
+    """
+    st = {e.name: silver_state(e, _bronze(spark, source_dir, e)) for e in (ORDERS, ORDER_ITEMS, PRODUCTS, BRANDS)}
+    return gold_rows(st["orders"], st["order_items"], st["products"], st["brands"], None)
+
+
 def versions(entity: Entity, bronze: DataFrame, through: dt.date | None = None) -> DataFrame:
     """Per non-null key and load day, the reduced row of that day with its validity interval."""
     rows = bronze.filter(F.col(entity.keys[0]).isNotNull())

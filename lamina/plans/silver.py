@@ -31,7 +31,7 @@ from lamina.plans.bronze import PARTITION, bronze_rows
 from lamina.session import checkpoint_root
 from lamina.schemas import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS, TARGETS, Entity
 from lamina.sources.files import delivered
-from lamina.sources.tables import conform, partition_values, read_table, replace_partitions
+from lamina.sources.tables import conform, existing_partitions, partition_values, read_table, replace_partitions
 
 
 def silver_state(entity: Entity, bronze: DataFrame, through: dt.date | None = None,
@@ -67,12 +67,15 @@ def apply_days(spark: SparkSession, entity: Entity, bronze: DataFrame, path: str
         return
     keys, part = entity.keys, entity.partition
     checkpoint_root(spark)
+    if not existing_partitions(spark, path, part):
+        # Nothing stored yet: the batch's state is the table.
+        replace_partitions(silver_state(entity, bronze, days=days), path, part, None, cluster_by=entity.cluster)
+        return
     batch = silver_state(entity, bronze, days=days).checkpoint()
     target = read_silver(spark, entity, path)
     replaced = replaced_rows(target, batch, keys).checkpoint()
     merged = conform(merge_state(replaced, batch, keys, entity.values), entity.silver_schema())
-    new_parts = partition_values(merged, part)
-    touched = new_parts | partition_values(replaced, part)
+    touched = partition_values(merged.select(part).unionByName(replaced.select(part)), part)
     in_touched = target.filter(_in_values(part, touched))
     kept = _without(in_touched, replaced, keys)
     replace_partitions(kept.unionByName(merged), path, part, touched,

@@ -27,6 +27,11 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Tables are partitioned by day, so a year is a few hundred folders. List
+    # up to this many on the driver; beyond it Spark lists with a distributed
+    # job whose parallelism is capped below.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
@@ -64,6 +69,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     when it runs in local mode (tests, notebooks); elsewhere it is an error,
     because a machine-local folder would not survive the loss of a node.
     """
+    apply_job_settings(spark)
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:

@@ -27,6 +27,18 @@ def landing_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a glob.
+
+    The file stream source discovers new files under a folder or a glob; a
+    landing table stored as one file is addressed through a one-file glob.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        trimmed = path.rstrip("/")
+        return f"{trimmed[:-1]}[{trimmed[-1]}]"
+    return path
+
+
 def delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All delivered rows of one file kind from its landing table, typed by name."""
     schema = FILE_SCHEMAS[name]

@@ -100,7 +100,7 @@ def replace_partitions(df: DataFrame, path: str, partition: str, touched: Iterab
         (cluster(df, partition, cluster_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition).parquet(path))
-    emptied = touched - present
+    emptied = (touched - present) & existing_partitions(df.sparkSession, path, partition)
     if emptied:
         spark = df.sparkSession
         data_schema = T.StructType([f for f in df.schema.fields if f.name != partition])
@@ -109,6 +109,34 @@ def replace_partitions(df: DataFrame, path: str, partition: str, touched: Iterab
             empty.write.mode("overwrite").parquet(partition_dir(path, partition, value))
 
 
+def existing_partitions(spark: SparkSession, path: str, partition: str) -> set:
+    """Partition values that currently hold files, read from the file listing (no job)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return set()
+    found = set()
+    marker = f"/{partition}="
+    for f in files:
+        if marker not in f:
+            continue
+        text = f.split(marker, 1)[1].split("/", 1)[0]
+        found.add(None if text == NULL_PARTITION else _parse_partition(text))
+    return found
+
+
+def _parse_partition(text: str):
+    from urllib.parse import unquote
+    text = unquote(text)
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        try:
+            return int(text)
+        except ValueError:
+            return text
+
+
 def partition_values(df: DataFrame, partition: str) -> set:
     """Distinct values of a partition column (bounded by the calendar, not by volume)."""
     return {r[0] for r in df.select(partition).distinct().collect()}
