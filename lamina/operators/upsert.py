@@ -70,19 +70,18 @@ def replay_state(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
     take the values of their latest day (reduced as above), their first day as
     ``aud_insert_dt`` and their latest day as ``aud_update_dt``; null-key rows
     give one row per null-key group and day.
+
+    One scan and one aggregation: the grouping adds the day only for keys with
+    a null part, and ``min`` over a struct led by the negated day picks the
+    latest day's smallest values. The aggregation is partial on the map side,
+    so a key holding a large share of the rows is pre-reduced in every task.
     """
-    has_null = any_null(keys)
-    keyed = rows.filter(~has_null)
-    latest = (keyed.groupBy(*keys)
-                   .agg(F.min(F.struct((-F.unix_date(F.col(day))).alias("_neg_day"), *values)).alias("_v"),
-                        F.min(day).alias(INSERT_DT),
-                        F.max(day).alias(UPDATE_DT))
-                   .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], INSERT_DT, UPDATE_DT))
-    unkeyed = (reduce_repeated_keys(rows.filter(has_null), keys, values, day)
-               .withColumn(INSERT_DT, F.col(day))
-               .withColumn(UPDATE_DT, F.col(day))
-               .select(*keys, *values, INSERT_DT, UPDATE_DT))
-    return latest.unionByName(unkeyed)
+    null_day = F.when(any_null(keys), F.col(day)).alias("_null_key_day")
+    return (rows.groupBy(*keys, null_day)
+                .agg(F.min(F.struct((-F.unix_date(F.col(day))).alias("_neg_day"), *values)).alias("_v"),
+                     F.min(day).alias(INSERT_DT),
+                     F.max(day).alias(UPDATE_DT))
+                .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], INSERT_DT, UPDATE_DT))
 
 
 def merge_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],

@@ -14,16 +14,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings applied by :func:`build_session`. ``autoBroadcastJoinThreshold``
-#: is the size check behind every broadcast join: Catalyst broadcasts a side
-#: only when its estimated size is below it, and AQE re-checks with the actual
-#: shuffle size at run time.
+#: Settings applied by :func:`build_session`. The two broadcast thresholds are
+#: the size check behind every broadcast join: at planning Catalyst broadcasts a
+#: side only when its estimated size is under 10 MB (file-size estimates can
+#: understate decoded size several-fold), and at run time AQE turns a shuffle
+#: join into a broadcast only when the side's actual shuffled size is under 64 MB.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

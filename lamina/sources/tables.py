@@ -43,17 +43,22 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def cluster(df: DataFrame, partition: str | None, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Lay rows out for a partitioned, clustered write.
 
-    Range partitioning on (partition, cluster columns, row hash) gives each
-    task a contiguous slice, so every table partition is written by few tasks
-    and a very large partition is still split across several; the hash only
-    breaks ties and is not part of the sort.
+    The ``rebalance`` hint hash-partitions rows by the table's partition
+    column, so each table partition is written by one task into one file,
+    while adaptive execution splits a partition that is much larger than the
+    advisory size over several tasks and merges small ones; unlike range
+    partitioning it needs no sampling pass over the input. Within each task
+    rows are sorted by the partition and cluster columns, so files are sorted
+    and Parquet min/max statistics let readers skip them.
     """
     lead = [c for c in [partition, *cluster_by] if c]
     if not lead:
         return df
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return (df.repartitionByRange(*[F.col(c) for c in lead], spread)
-              .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in lead]))
+    if partition:
+        spread = df.hint("rebalance", partition)
+    else:
+        spread = df.repartitionByRange(*[F.col(c) for c in lead])
+    return spread.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in lead])
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition: str | None = None,
