@@ -115,18 +115,23 @@ def replace_partitions(df: DataFrame, path: str, partition: str, touched: Iterab
 
 
 def existing_partitions(spark: SparkSession, path: str, partition: str) -> set:
-    """Partition values that currently hold files, read from the file listing (no job)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+    """Partition values that currently have a folder under the table, from one directory listing.
+
+    Only the table's first level is listed (one entry per partition), never
+    its data files, so the cost does not grow with the number of files.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return set()
+    prefix = f"{partition}="
     found = set()
-    marker = f"/{partition}="
-    for f in files:
-        if marker not in f:
-            continue
-        text = f.split(marker, 1)[1].split("/", 1)[0]
-        found.add(None if text == NULL_PARTITION else _parse_partition(text))
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            text = name[len(prefix):]
+            found.add(None if text == NULL_PARTITION else _parse_partition(text))
     return found
 
 
