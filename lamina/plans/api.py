@@ -263,3 +263,34 @@ def api_order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
                            F.lower(F.trim("status")).alias("status"))
                   .agg(F.count(F.lit(1)).alias("orders"),
                        F.coalesce(F.sum(numeric_amount()), F.lit(0.0)).alias("amount")))
+
+
+#: Reference SQL (DuckDB) over the reply log: the records of each request's first
+#: successful attempt, cut out of their envelopes.
+API_RECORDS_SQL = """
+WITH ok AS (SELECT request_id, min(attempt) AS a FROM api_responses
+            WHERE status_code = 200 AND attempt <= 3 GROUP BY request_id),
+b AS (SELECT r.request_id, r.endpoint, r.body FROM api_responses r
+      JOIN ok ON r.request_id = ok.request_id AND r.attempt = ok.a),
+l AS (SELECT request_id, endpoint,
+             CASE WHEN json_type(body::JSON) = 'ARRAY' THEN body::JSON
+                  WHEN list_contains(json_keys(body::JSON), 'data') THEN json_extract(body::JSON, '$.data')
+                  ELSE json_array(body::JSON) END AS arr FROM b)
+SELECT request_id, endpoint, CAST(i AS INTEGER) AS pos, json_extract(arr, '$[' || (i - 1) || ']') AS rec
+FROM l, range(1, CAST(json_array_length(arr) AS BIGINT) + 1) t(i)
+"""
+JSON_ENVELOPE_SQL = "WITH r AS (" + API_RECORDS_SQL + """)
+SELECT request_id, pos, json_extract_string(rec, '$.id') AS id, CAST(len(json_keys(rec)) AS INTEGER) AS n_fields FROM r
+"""
+DROP_NULL_COLUMNS_SQL = "WITH r AS (" + API_RECORDS_SQL + """), k AS (SELECT endpoint, rec, unnest(json_keys(rec)) AS field FROM r)
+SELECT endpoint, field, bool_and(json_type(rec, '$."' || field || '"') = 'NULL') AS dropped FROM k GROUP BY ALL
+"""
+COERCE_TEMPORAL_SQL = "WITH r AS (" + API_RECORDS_SQL + """), k AS (SELECT rec, unnest(json_keys(rec)) AS field FROM r),
+v AS (SELECT DISTINCT field AS "column", json_extract_string(rec, '$."' || field || '"') AS raw FROM k
+      WHERE (lower(field) LIKE '%date%' OR lower(field) LIKE '%time%'))
+SELECT "column", raw,
+       CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?')
+            THEN try_strptime(substr(raw, 1, 10) || ' ' || coalesce(nullif(substr(raw, 12, 8), ''), '00:00:00'),
+                              '%Y-%m-%d %H:%M:%S') END AS parsed
+FROM v WHERE raw IS NOT NULL
+"""
