@@ -172,3 +172,35 @@ s AS ({LATEST_ORDERS_SQL.replace("FROM pedido)", "FROM pedido WHERE id IS NOT NU
 SELECT * FROM t WHERE id NOT IN (SELECT id FROM s) UNION ALL SELECT * FROM s
 """
 LOAD_FRAME_SQL = f"SELECT * FROM ({LATEST_ORDERS_SQL}) UNION ALL SELECT * FROM ({LATEST_ORDERS_SQL})"
+
+
+def _as_of(sql: str, file: str, cutoff: str) -> str:
+    return sql.replace(f"FROM {file})", f"FROM {file} WHERE delivery_dt <= DATE '{cutoff}')")
+
+
+def merge_composite_sql(silver_sql: dict[str, str], gold_sql: str, cutoff: str = "2024-06-30") -> str:
+    """Reference SQL (DuckDB) for :func:`merge_composite`, built from the current-state and analysis SQL.
+
+    ``silver_sql`` maps the view names silver_orders, silver_order_items,
+    silver_products and silver_brands to their SQL over the delivered files.
+    """
+    files = {"silver_orders": "pedido", "silver_order_items": "pedido_item", "silver_products": "produto",
+             "silver_brands": "marca"}
+    cols = ", ".join(c for c, _ in GOLD_COLUMNS)
+
+    def gold_from(views: dict[str, str]) -> str:
+        body = gold_sql
+        for name, sql in views.items():
+            body = body.replace(f"FROM {name} ", f"FROM ({sql}) AS ").replace(f"JOIN {name} ", f"JOIN ({sql}) AS ")
+        return f"SELECT {cols} FROM ({body}) WHERE id_pedido IS NOT NULL"
+
+    old = gold_from({n: _as_of(sql, files[n], cutoff) for n, sql in silver_sql.items()})
+    new = gold_from(dict(silver_sql))
+    later = (f"SELECT id FROM pedido WHERE delivery_dt > DATE '{cutoff}' AND id IS NOT NULL UNION "
+             f"SELECT id_pedido FROM pedido_item WHERE delivery_dt > DATE '{cutoff}' AND id_pedido IS NOT NULL")
+    return f"""
+WITH t AS ({old}), s AS (SELECT * FROM ({new}) WHERE id_pedido IN ({later}))
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.id_pedido IS NOT DISTINCT FROM t.id_pedido
+    AND s.id_produto IS NOT DISTINCT FROM t.id_produto AND s.id_marca IS NOT DISTINCT FROM t.id_marca)
+UNION ALL SELECT * FROM s
+"""

@@ -159,3 +159,18 @@ DATA_FRESHNESS_SQL = " UNION ALL ".join(
     f"count(DISTINCT delivery_dt) AS delivery_days, count(*) AS rows, "
     f"count(*) FILTER (WHERE delivery_dt = (SELECT max(delivery_dt) FROM {t})) AS rows_last_day FROM {t}"
     for t in FILES)
+PRODUCT_CHANGE_LOG_SQL = """
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY id, delivery_dt ORDER BY id_marca ASC NULLS FIRST,
+                                        nome ASC NULLS FIRST, categoria ASC NULLS FIRST) AS rn
+           FROM produto WHERE id IS NOT NULL),
+v AS (SELECT id, delivery_dt, id_marca, nome, categoria,
+             lag(delivery_dt) OVER w AS prev_dt, lag(id_marca) OVER w AS p_marca,
+             lag(nome) OVER w AS p_nome, lag(categoria) OVER w AS p_categoria
+      FROM s WHERE rn = 1 WINDOW w AS (PARTITION BY id ORDER BY delivery_dt))
+SELECT id, delivery_dt,
+       CASE WHEN prev_dt IS NULL THEN 'insert'
+            WHEN id_marca IS DISTINCT FROM p_marca OR nome IS DISTINCT FROM p_nome
+                 OR categoria IS DISTINCT FROM p_categoria THEN 'update'
+            ELSE 'same' END AS change
+FROM v WHERE delivery_dt > (SELECT min(delivery_dt) FROM produto)
+"""

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 
 from conftest import _norm, rows_of_spark, sf_dir
-from lamina.plans import gold, medallion
-from lamina.schemas import GOLD_SCHEMA
+from lamina.plans import gold, medallion, silver
+from lamina.schemas import ENTITIES, GOLD_SCHEMA
 from lamina.session import work_location
 from replay import replay
 
@@ -39,6 +39,14 @@ def test_runner_in_batches_equals_daily_replay(spark):
     assert got == want, diff(got, want)
     again = rows_of_spark(medallion.run(spark, sf_dir("sf0.001"), root, batch_days=120).select(*GOLD_NAMES))
     assert again == got
+    silver_want, _ = replay(sf_dir("sf0.001"))
+    wh = medallion.Warehouse(root)
+    for entity in ENTITIES:
+        table = silver.read_silver(spark, entity, wh.path(entity.silver_table))
+        names = table.columns
+        stored = rows_of_spark(table)
+        expected = Counter(tuple(_norm(r[c]) for c in names) for r in silver_want[entity.file])
+        assert stored == expected, (entity.silver_table, diff(stored, expected))
 
 
 @pytest.mark.parametrize("stop_at", ["bronze:orders:after", "silver:products:after", "gold:before", "gold:after"])
