@@ -30,7 +30,6 @@ from lamina.plans.silver import silver_state
 from lamina.schemas import (
     BRANDS,
     GOLD_CLUSTER,
-    GOLD_KEY,
     GOLD_PARTITION,
     GOLD_SCHEMA,
     ORDER_ITEMS,
@@ -38,7 +37,7 @@ from lamina.schemas import (
     PRODUCTS,
     Entity,
 )
-from lamina.sources.files import DELIVERY_DT, delivered, latest_delivery
+from lamina.sources.files import delivered, latest_delivery
 from lamina.sources.tables import conform, read_table, replace_partitions
 
 ORDER_COLS = ("id_pedido", "data_pedido_dt", "month_id", "sgl_uf_entrega", "vlr_total")

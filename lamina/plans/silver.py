@@ -170,6 +170,22 @@ def merge_snapshot(spark: SparkSession, source_dir: str, run_date: dt.date = dt.
     return read_silver(spark, ORDERS, path)
 
 
+def product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of products: one row per product id and delivery day that carried it.
+
+    Each row holds that day's reduced values (as the current-state upsert
+    reduces them), ``valid_from`` (the day) and ``valid_to`` (the next day the
+    product was delivered, null for the current version). Looking a product up
+    as of any day is an equi-join on the id plus a range condition.
+    """
+    from lamina.operators.asof import version_intervals
+    from lamina.operators.upsert import reduce_repeated_keys
+    rows = bronze_rows(PRODUCTS, delivered(spark, source_dir, PRODUCTS.file)).filter(F.col("id").isNotNull())
+    reduced = reduce_repeated_keys(rows, PRODUCTS.keys, PRODUCTS.values, PARTITION)
+    return version_intervals(reduced, PRODUCTS.keys, PARTITION).select(
+        "id", *PRODUCTS.values, "valid_from", "valid_to")
+
+
 def _replay_sql(file: str, shaped: str, keys: tuple[str, ...], values: tuple[str, ...]) -> str:
     """Reference SQL for a replayed current-state table, over the delivered file ``file``."""
     cols = ", ".join(keys + values)
@@ -199,3 +215,11 @@ SILVER_ORDERS_SQL = _replay_sql(
 SILVER_ORDER_ITEMS_SQL = _replay_sql(
     "pedido_item", "id_pedido, id_produto, vlr_unitario, qtd_produto, flg_cancelado",
     ORDER_ITEMS.keys, ORDER_ITEMS.values)
+PRODUCT_VERSIONS_SQL = """
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY id, delivery_dt ORDER BY id_marca ASC NULLS FIRST,
+                                        nome ASC NULLS FIRST, categoria ASC NULLS FIRST) AS rn
+           FROM produto WHERE id IS NOT NULL)
+SELECT id, id_marca, nome, categoria, delivery_dt AS valid_from,
+       lead(delivery_dt) OVER (PARTITION BY id ORDER BY delivery_dt) AS valid_to
+FROM s WHERE rn = 1
+"""

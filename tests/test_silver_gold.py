@@ -13,6 +13,7 @@ SILVER = {
     "silver_targets": (silver.silver_targets, silver.SILVER_TARGETS_SQL),
     "silver_orders": (silver.silver_orders, silver.SILVER_ORDERS_SQL),
     "silver_order_items": (silver.silver_order_items, silver.SILVER_ORDER_ITEMS_SQL),
+    "product_versions": (silver.product_versions, silver.PRODUCT_VERSIONS_SQL),
 }
 
 
