@@ -136,20 +136,29 @@ def incremental_rows(order_state: DataFrame, line_state: DataFrame, product_v: D
     after the last day; ``product_v`` and ``brand_v`` are version tables (see
     :func:`versions`); ``touched`` holds every touched day of each order to
     rebuild (``_t_id``, ``_t_day``). Orders with a null id are left out.
+
+    A row's first-load date is the earliest touched day on which the order's
+    rows held its (order, product, brand) key. For an order touched on one day
+    only, that is the day itself; the key history is built only for orders
+    touched on several days, which are few.
     """
-    last = touched.groupBy("_t_id").agg(F.max("_t_day").alias("_L"))
+    last = touched.groupBy("_t_id").agg(F.max("_t_day").alias("_L"), F.count(F.lit(1)).alias("_n_days"))
     o = _orders(order_state.filter(F.col("id").isNotNull()))
     o = o.join(last, o["id_pedido"] == last["_t_id"], "inner").drop("_t_id")
     l = _lines(line_state.filter(F.col("id_pedido").isNotNull()))
     rows = o.join(l, o["id_pedido"] == l["_l_pedido"], "left")
     rows = _attach_asof(rows, "_L", product_v, brand_v)
-
-    # Keys held on each touched day: lines present that day (first loaded on
-    # or before it), looked up as of that day; a day with the order but no
-    # line holds the key (order, null, null).
+    single = rows.filter(F.col("_n_days") == 1)
+    multi = rows.filter(F.col("_n_days") > 1)
+
+    # Keys held on each touched day of a multi-day order: lines present that
+    # day (first loaded on or before it), looked up as of that day; a day with
+    # the order but no line holds the key (order, null, null).
+    again = last.filter(F.col("_n_days") > 1).select(F.col("_t_id").alias("_m_id"))
+    history = touched.join(again, touched["_t_id"] == again["_m_id"], "left_semi")
     firsts_o = order_state.filter(F.col("id").isNotNull()).select(
         F.col("id").alias("_o_id"), F.col("aud_insert_dt").alias("_o_ins"))
-    order_days = touched.join(firsts_o, touched["_t_id"] == firsts_o["_o_id"], "inner") \
+    order_days = history.join(firsts_o, history["_t_id"] == firsts_o["_o_id"], "inner") \
                         .filter(F.col("_o_ins") <= F.col("_t_day")).select("_t_id", "_t_day")
     line_days = order_days.join(l, (order_days["_t_id"] == l["_l_pedido"]) & (l["_l_ins"] <= order_days["_t_day"]),
                                 "inner").select("_t_id", "_t_day", "_l_produto")
@@ -159,10 +168,11 @@ def incremental_rows(order_state: DataFrame, line_state: DataFrame, product_v: D
                      .select("_t_id", "_t_day", F.lit(None).cast("string").alias("_k_prod"),
                              F.lit(None).cast("string").alias("_k_brand"))
     firsts = keyed.unionByName(bare).groupBy("_t_id", "_k_prod", "_k_brand").agg(F.min("_t_day").alias("_first"))
-    rows = rows.select(*rows.columns)
-    dated = rows.join(firsts, null_safe_equal(rows, firsts, ["id_pedido", "_p_id", "_b_id"],
-                                              ["_t_id", "_k_prod", "_k_brand"]), "left")
-    return conform(_gold_select(dated, F.coalesce("_first", "_L"), F.col("_L")), GOLD_SCHEMA)
+    dated = multi.join(firsts, null_safe_equal(multi, firsts, ["id_pedido", "_p_id", "_b_id"],
+                                               ["_t_id", "_k_prod", "_k_brand"]), "left")
+    out = _gold_select(single, F.col("_L"), F.col("_L")).unionByName(
+        _gold_select(dated, F.coalesce("_first", "_L"), F.col("_L")))
+    return conform(out, GOLD_SCHEMA)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
