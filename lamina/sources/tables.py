@@ -8,9 +8,10 @@ a table:
   present in the data when the job commits. A failed job leaves the table as
   it was. Touched partitions that end up with no rows are then cleared with a
   static overwrite of an empty frame (dynamic overwrite cannot clear them).
-* Rows are clustered before writing: range-partitioned and sorted by the
-  partition column and the cluster columns, so each file covers a narrow range
-  and Parquet min/max statistics let readers skip files.
+* Rows are clustered before writing: rebalanced by the partition column
+  (adaptive execution splits oversized partitions and merges small ones) and
+  sorted by the partition and cluster columns, so each file covers a narrow
+  range and Parquet min/max statistics let readers skip files.
 """
 
 from __future__ import annotations
