@@ -64,8 +64,8 @@ def cluster(df: DataFrame, partition: str | None, cluster_by: Sequence[str] = ()
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition: str | None = None,
                 cluster_by: Sequence[str] = ()) -> None:
-    """Write a whole table (``mode`` 'overwrite' replaces it, 'append' adds to it)."""
-    writer = cluster(df, partition, cluster_by).write.mode(mode)
+    """Write a whole table (``mode`` 'overwrite' replaces all of it, 'append' adds to it)."""
+    writer = cluster(df, partition, cluster_by).write.mode(mode).option("partitionOverwriteMode", "static")
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(path)
