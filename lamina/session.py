@@ -8,7 +8,6 @@ broadcast threshold so that only genuinely small lookup tables are broadcast.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,7 +38,10 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, app_name: str = "lamina",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Only this function changes settings: a session that the caller built keeps its own.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -49,17 +51,7 @@ def build_session(master: str | None = None, app_name: str = "lamina",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    apply_job_settings(spark)
-    return spark
-
-
-def apply_job_settings(spark: SparkSession) -> None:
-    """Apply the runtime-changeable settings to an existing session."""
-    for key, value in SESSION_SETTINGS.items():
-        if key == "spark.ui.enabled":
-            continue
-        spark.conf.set(key, value)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,7 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     when it runs in local mode (tests, notebooks); elsewhere it is an error,
     because a machine-local folder would not survive the loss of a node.
     """
-    apply_job_settings(spark)
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -94,15 +85,3 @@ def work_location(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/lamina-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The POSIX path behind a ``file:`` URI or bare path, else ``None``."""
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
