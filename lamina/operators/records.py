@@ -1,19 +1,19 @@
 """Shaping JSON API replies into record tables.
 
 Replies are kept as text until the records are cut out of their envelopes.
-The records of one endpoint are then parsed with Spark's JSON reader, which
-infers one schema over all of them (a distributed pass) and widens conflicting
-types to text, and their columns are put back in the order the API sends them.
+The records of one endpoint are then parsed with Spark's JSON reader under the
+types declared for it. For an unknown endpoint the reader infers one schema over
+all records (a distributed pass) and widens conflicting types to text.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from lamina.operators.upsert import fail_on_keys
+from lamina.operators.upsert import passes
 
 RECORD = "record"
 
@@ -28,11 +28,9 @@ def first_success(replies: DataFrame, max_attempts: int = 3) -> DataFrame:
     ok = (F.col("status_code") == 200) & (F.col("attempt") <= max_attempts)
     best = replies.groupBy("request_id").agg(
         F.min(F.when(ok, F.struct("attempt", "endpoint", "page", "body"))).alias("_ok"))
-    failed = best.filter(F.col("_ok").isNull()).select("request_id")
-    out = best.select("request_id", F.col("_ok.endpoint").alias("endpoint"), F.col("_ok.page").alias("page"),
+    ok = best.where(passes(F.col("_ok").isNotNull(), f"api: a request has no successful reply within {max_attempts} attempts"))
+    return ok.select("request_id", F.col("_ok.endpoint").alias("endpoint"), F.col("_ok.page").alias("page"),
                       F.col("_ok.attempt").alias("attempts"), F.col("_ok.body").alias("body"))
-    return fail_on_keys(out, failed, ["request_id"],
-                        f"api: a request has no successful reply within {max_attempts} attempts")
 
 
 def unwrap(bodies: DataFrame, body: str = "body") -> DataFrame:
@@ -85,16 +83,29 @@ def land_records(records: DataFrame, path: str, group: str = "endpoint") -> None
     """Store record texts once, as JSON lines partitioned by ``group``.
 
     Later steps read this copy instead of re-evaluating the replies, so the
-    source is read exactly once.
+    source is read exactly once. Line breaks can only stand between the members
+    of a record, never inside a value, so an indented record becomes one line.
     """
-    records.select(group, RECORD).write.mode("overwrite").partitionBy(group).text(path)
+    records.select(group, F.regexp_replace(RECORD, r"[\r\n]+", " ").alias(RECORD)).write.mode("overwrite").partitionBy(group).text(path)
 
 
-def parse_records(spark: SparkSession, path: str, order: Sequence[str]) -> DataFrame:
-    """Parse landed records with one inferred schema, columns in API order."""
-    parsed = spark.read.option("mode", "FAILFAST").json(path)
-    present = [c for c in order if c in parsed.columns]
-    return parsed.select(*present)
+def parse_records(spark: SparkSession, path: str, order: Sequence[str],
+                  declared: Mapping[str, str] | None = None) -> DataFrame:
+    """Parse landed records, columns in API order.
+
+    ``declared`` gives the SQL types of an endpoint's fields; fields that it does not
+    name are text. Every plain value is read as text and then cast, so a number that
+    some records send as a string fits, and one that does not parse fails the job.
+    Without ``declared`` one schema is inferred over all records.
+    """
+    reader = spark.read.option("mode", "FAILFAST")
+    if declared is None:
+        parsed = reader.json(path)
+        return parsed.select(*[c for c in order if c in parsed.columns])
+    nested = {c: declared[c] for c in order if declared.get(c, "").startswith(("struct", "array", "map"))}
+    raw = reader.schema(", ".join(f"`{c}` {nested.get(c, 'string')}" for c in order)).json(path)
+    return raw.select(*[F.col(f"`{c}`") if c in nested else F.col(f"`{c}`").cast(declared.get(c, "string")).alias(c)
+                        for c in order])
 
 
 def drop_null_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:

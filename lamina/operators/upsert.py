@@ -149,15 +149,16 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 def fail_on_keys(df: DataFrame, bad_keys: DataFrame, keys: Sequence[str], message: str) -> DataFrame:
     """``df`` unchanged, but evaluating it fails if a row's key is in ``bad_keys``.
 
-    The check is a keyed left join plus ``raise_error`` in the projection of an
-    output column, which column pruning cannot remove, so it runs inside the
-    same job as the write instead of as a separate pass.
+    The check is a keyed left join plus ``raise_error`` in a filter, which no
+    choice of columns can prune, so it runs inside the same job as the write
+    instead of as a separate pass.
     """
     flagged = bad_keys.select(*[F.col(k).alias(f"_bad_{k}") for k in keys]).dropDuplicates() \
                       .withColumn("_bad", F.lit(True))
-    first = df.columns[0]
     joined = df.join(flagged, null_safe_equal(df, flagged, keys, [f"_bad_{k}" for k in keys]), "left")
-    return joined.select(
-        F.when(F.col("_bad").isNotNull(), F.raise_error(F.lit(message)).cast(df.schema[first].dataType))
-         .otherwise(df[first]).alias(first),
-        *[df[c] for c in df.columns[1:]])
+    return joined.where(passes(F.col("_bad").isNull(), message)).select(*[df[c] for c in df.columns])
+
+
+def passes(ok: Column, message: str) -> Column:
+    """A filter condition that is true where ``ok`` is and otherwise fails the query."""
+    return F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit(message)).cast("boolean"))

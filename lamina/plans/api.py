@@ -43,6 +43,13 @@ COLUMN_MAPPING = {
 }
 
 
+#: Field types per endpoint; other fields are text. Endpoints not listed here are inferred.
+FIELD_TYPES = {
+    "customers": {"active": "boolean"},
+    "orders": {"customer_id": "bigint", "shipping": "struct<uf: string, zip: string>"},
+}
+
+
 @dataclass(frozen=True)
 class Filter:
     """Keep rows whose ``column`` satisfies ``op`` against ``value`` (null fails)."""
@@ -69,7 +76,7 @@ class Filter:
 #: Declared source filters: active customers created after 2024-01-01, completed orders.
 SOURCE_FILTERS = {
     "customers": (Filter("active", "is_true"),
-                  Filter("signup_date", ">", dt.datetime(2024, 1, 1, 0, 0))),
+                  Filter("signup_date", ">", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))),
     "orders": (Filter("status", "==", "completed"),),
 }
 
@@ -108,7 +115,7 @@ def clean_endpoints(spark: SparkSession, replies: DataFrame, work: str | None =
     order = field_order(records)
     frames, dropped = {}, {}
     for endpoint in sorted(order):
-        parsed = parse_records(spark, f"{work}/endpoint={endpoint}", order[endpoint])
+        parsed = parse_records(spark, f"{work}/endpoint={endpoint}", order[endpoint], FIELD_TYPES.get(endpoint))
         tagged = parsed.withColumn(SOURCE_TABLE, F.lit(endpoint))
         kept, gone = drop_null_columns(tagged)
         timed = coerce_temporal(kept, None if temporal is None else [c for c in kept.columns if c in temporal])

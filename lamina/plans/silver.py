@@ -31,7 +31,7 @@ from lamina.plans.bronze import PARTITION, bronze_rows
 from lamina.session import checkpoint_root
 from lamina.schemas import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS, TARGETS, Entity
 from lamina.sources.files import delivered
-from lamina.sources.tables import conform, existing_partitions, partition_values, read_table, replace_partitions
+from lamina.sources.tables import conform, existing_partitions, finish_pending, partition_values, read_table, replace_partitions
 
 
 def silver_state(entity: Entity, bronze: DataFrame, through: dt.date | None = None,
@@ -67,6 +67,7 @@ def apply_days(spark: SparkSession, entity: Entity, bronze: DataFrame, path: str
         return
     keys, part = entity.keys, entity.partition
     checkpoint_root(spark)
+    finish_pending(spark, path)
     if not existing_partitions(spark, path, part):
         # Nothing stored yet: the batch's state is the table.
         replace_partitions(silver_state(entity, bronze, days=days), path, part, None, cluster_by=entity.cluster)

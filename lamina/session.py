@@ -20,6 +20,8 @@ from pyspark.sql import SparkSession
 #: join into a broadcast only when the side's actual shuffled size is under 64 MB.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A value that does not fit its declared type fails a load instead of becoming null.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -18,6 +18,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from lamina.operators.upsert import passes
 from lamina.schemas import FILE_SCHEMAS
 
 DELIVERY_DT = "delivery_dt"
@@ -62,20 +63,29 @@ def latest_delivery(rows: DataFrame) -> dt.date | None:
 
 def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str],
                        schema: T.StructType) -> DataFrame:
-    """Read comma-separated files with a header row into ``schema``, binding by header name.
+    """Read comma-separated files with a header row into ``schema``, binding by each file's own header.
 
-    Every field is first read as text under its header name, then cast to the
-    declared type. Casts run with ANSI semantics, so a value that does not
-    parse fails the read instead of turning into null; a row with the wrong
-    number of fields fails too (``FAILFAST``). Quotes are doubled inside quoted
-    fields, and an empty unquoted field is null.
+    Every field is first read as text and then cast to the declared type, so a
+    value that does not parse fails the read instead of turning into null; a row
+    with the wrong number of fields fails too (``FAILFAST``). Files may order their
+    columns differently but must hold the same ones. Quotes are doubled inside
+    quoted fields, which may hold line breaks, and an empty unquoted field is null.
     """
-    text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("sep", ",").option("quote", '"').option("escape", '"')
-            .option("mode", "FAILFAST").option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(paths if isinstance(paths, str) else list(paths)))
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    reader = (spark.read.option("inferSchema", False).option("multiLine", True)
+              .option("sep", ",").option("quote", '"').option("escape", '"')
+              .option("mode", "FAILFAST").option("encoding", "UTF-8")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    paths = paths if isinstance(paths, str) else list(paths)
+    names = reader.option("header", True).csv(paths).columns
+    missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
-        raise ValueError(f"delivered file lacks columns {missing}; header has {text.columns}")
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        raise ValueError(f"delivered file lacks columns {missing}; header has {names}")
+    # A header is the row that holds exactly the column names, in any order.
+    plain = reader.option("header", False).schema(", ".join(f"_c{i} string" for i in range(len(names)))).csv(paths)
+    lines = plain.select(F.array(*plain.columns).alias("line"), F.col("_metadata.file_path").alias("file"))
+    is_header = F.coalesce(F.array_sort("line") == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
+    headers = lines.where(is_header).select("file", F.col("line").alias("header")).distinct()
+    bound = lines.where(~is_header).join(headers, "file", "left").where(
+        passes(F.col("header").isNotNull(), "a delivered file has no header row, or other columns than the rest"))
+    return bound.select(*[F.element_at("line", F.array_position("header", f.name).cast("int")).cast(f.dataType).alias(f.name)
+                          for f in schema.fields])

@@ -1,13 +1,15 @@
 """Reading and writing layer tables stored as Parquet folders.
 
-A table is a folder, partitioned by one date column. Writes never expose half
-a table:
-
-* :func:`replace_partitions` uses Spark's dynamic partition overwrite, which
-  writes the new files to a staging folder and swaps in only the partitions
-  present in the data when the job commits. A failed job leaves the table as
-  it was. Touched partitions that end up with no rows are then cleared with a
-  static overwrite of an empty frame (dynamic overwrite cannot clear them).
+A table is a folder, partitioned by one date column:
+
+* A replacement (of the whole table or of some partitions) is first stored in
+  full beside the table and then put in place. A job that fails while computing leaves the table as it
+  was. A run that stops while the rows move in is completed by
+  :func:`finish_pending`, which every write and every run starts with: putting
+  stored rows in place again gives the same table. One writer per table at a time is assumed.
+* Partitions are put in place with Spark's dynamic partition overwrite; those
+  that end up with no rows are cleared with a static overwrite of an empty
+  frame (dynamic overwrite cannot clear them).
 * Rows are clustered before writing: rebalanced by the partition column
   (adaptive execution splits oversized partitions and merges small ones) and
   sorted by the partition and cluster columns, so each file covers a narrow
@@ -17,6 +19,8 @@ a table:
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 from typing import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -64,11 +68,85 @@ def cluster(df: DataFrame, partition: str | None, cluster_by: Sequence[str] = ()
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition: str | None = None,
                 cluster_by: Sequence[str] = ()) -> None:
-    """Write a whole table (``mode`` 'overwrite' replaces all of it, 'append' adds to it)."""
-    writer = cluster(df, partition, cluster_by).write.mode(mode).option("partitionOverwriteMode", "static")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
+    """Write a whole table (``mode`` 'overwrite' replaces all of it, 'append' adds to it).
+
+    A replacement is computed and stored beside the table first, so a failing
+    job leaves the old contents as they were.
+    """
+    spark = df.sparkSession
+    finish_pending(spark, path)
+    if mode == "overwrite" and _exists(spark, path):
+        _swap(_stage(df, path, "table", partition, cluster_by, ()), spark, path)
+        return
+    _writer(cluster(df, partition, cluster_by), mode, "static", partition).parquet(path)
+
+
+def _writer(df: DataFrame, mode: str, overwrite: str, partition: str | None):
+    writer = df.write.mode(mode).option("partitionOverwriteMode", overwrite)
+    return writer.partitionBy(partition) if partition else writer
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, where = _file_system(spark, path)
+    return fs.exists(where)
+
+
+def _pending_root(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_pending_{name}"
+
+
+def _stage(df: DataFrame, path: str, kind: str, partition: str | None, cluster_by: Sequence[str],
+           emptied: Iterable) -> str:
+    """Store the new rows and what to do with them beside the table; return the folder.
+
+    The rows' own success marker is written last, so a stage is either whole or ignored.
+    """
+    spark = df.sparkSession
+    staged = f"{_pending_root(path)}/{time.time_ns():020d}"
+    plan = json.dumps({"kind": kind, "partition": partition, "cluster_by": list(cluster_by),
+                       "schema": df.schema.json(), "emptied": [None if v is None else str(v) for v in emptied]})
+    spark.createDataFrame([(plan,)], "value string").coalesce(1).write.text(f"{staged}/plan")
+    df.write.parquet(f"{staged}/rows")
+    return staged
+
+
+def _swap(staged: str, spark: SparkSession, path: str, made_here: bool = True) -> None:
+    """Put staged rows in place. Repeating it changes nothing, so an interrupted swap is simply run again."""
+    plan = json.loads(spark.read.text(f"{staged}/plan").first()[0])
+    schema = T.StructType.fromJson(json.loads(plan["schema"]))
+    rows = spark.read.schema(schema).parquet(f"{staged}/rows")
+    partition = plan["partition"]
+    spread = cluster(rows, partition, plan["cluster_by"])
+    if plan["kind"] == "table":
+        _writer(spread, "overwrite", "static", partition).parquet(path)
+    else:
+        _writer(spread, "overwrite", "dynamic", partition).parquet(path)
+        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition]))
+        for value in plan["emptied"]:
+            empty.write.mode("overwrite").parquet(partition_dir(path, partition, value))
+    fs, where = _file_system(spark, staged)
+    if made_here:
+        fs.delete(where, True)
+    else:
+        fs.mkdirs(where.suffix("/done"))
+
+
+def finish_pending(spark: SparkSession, path: str) -> None:
+    """Complete a replacement that an earlier run had stored but not yet put in place."""
+    fs, root = _file_system(spark, _pending_root(path))
+    if not fs.exists(root):
+        return
+    for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
+        staged = status.getPath()
+        if fs.exists(staged.suffix("/rows/_SUCCESS")) and not fs.exists(staged.suffix("/done")):
+            _swap(staged.toString(), spark, path, made_here=False)
 
 
 def partition_dir(path: str, column: str, value) -> str:
@@ -99,20 +177,17 @@ def replace_partitions(df: DataFrame, path: str, partition: str, touched: Iterab
     touched = set(touched)
     if not touched:
         return
+    spark = df.sparkSession
+    finish_pending(spark, path)
+    stored = existing_partitions(spark, path, partition) & touched
+    if not stored:
+        # Nothing is replaced: a stopped write is made good by writing the same partitions again.
+        _writer(cluster(df, partition, cluster_by), "overwrite", "dynamic", partition).parquet(path)
+        return
     if present is None:
+        df = df.checkpoint()
         present = {r[0] for r in df.select(partition).distinct().collect()}
-    present = set(present)
-    if present:
-        (cluster(df, partition, cluster_by).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition).parquet(path))
-    emptied = (touched - present) & existing_partitions(df.sparkSession, path, partition)
-    if emptied:
-        spark = df.sparkSession
-        data_schema = T.StructType([f for f in df.schema.fields if f.name != partition])
-        empty = spark.createDataFrame([], data_schema)
-        for value in sorted(emptied, key=lambda v: (v is None, v)):
-            empty.write.mode("overwrite").parquet(partition_dir(path, partition, value))
+    _swap(_stage(df, path, "partitions", partition, cluster_by, sorted(stored - set(present), key=str)), spark, path)
 
 
 def existing_partitions(spark: SparkSession, path: str, partition: str) -> set:
@@ -121,9 +196,7 @@ def existing_partitions(spark: SparkSession, path: str, partition: str) -> set:
     Only the table's first level is listed (one entry per partition), never
     its data files, so the cost does not grow with the number of files.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, root = _file_system(spark, path)
     if not fs.exists(root):
         return set()
     prefix = f"{partition}="

@@ -3,11 +3,11 @@
 Micro-batches may hold part of a day or several days. Each batch is first
 staged (idempotently, under its batch id), then every staged day that is
 complete is applied to the current-state table in day order. Files arrive in
-delivery order, so a day is complete once a later day has been seen; the last
-day is applied when the stream has drained its input. Applying a day is
-idempotent and the last applied day is recorded after each application, so a
-restart from the checkpoint re-stages at most the unfinished batch and never
-applies a day twice.
+delivery order, so a day is complete once a later day has been seen. The last
+day stays open: it is applied when the stream has drained its input, but only
+complete days are recorded, so rows of the open day that arrive in a later run
+are applied together with those staged before. Applying a day again is
+harmless, and a restart from the checkpoint re-stages at most the unfinished batch.
 """
 
 from __future__ import annotations
@@ -64,8 +64,10 @@ class StreamedUpsert:
             return
         # Applying several complete days together equals applying them one by one.
         silver_layer.apply_days(self.spark, self.entity, staged, self.table, ready)
-        self.spark.createDataFrame([(ready[-1],)], "through date").coalesce(1).write.mode("append").json(
-            self.applied_log)
+        closed = [d for d in ready if d < days[-1]]
+        if closed:
+            self.spark.createDataFrame([(closed[-1],)], "through date").coalesce(1).write.mode("append").json(
+                self.applied_log)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.stage(batch, batch_id)
