@@ -195,7 +195,7 @@ def test_cleaning_drops_null_fields_and_keeps_parsed_junk(spark):
     out = stack(eps)
     assert out.columns == ["id", "signup_date", "_source_table"]
     got = sorted((r["id"], r["signup_date"]) for r in out.collect())
-    assert got == [(1, None), (2, None), (3, dt.datetime(2024, 2, 3))]
+    assert got == [("1", None), ("2", None), ("3", dt.datetime(2024, 2, 3))]  # ids are text
 
 
 def test_fetch_retries_with_backoff(spark):
