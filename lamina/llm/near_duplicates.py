@@ -203,7 +203,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                    .where("first_id <> other")
                    .select(F.least("first_id", "other").alias("a"), F.greatest("first_id", "other").alias("b"))
                    .distinct(), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Tables of ids grow with the corpus: joined to texts by sorting, never by broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     sets = stored(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
                   .select("doc_id", "text").mapInArrow(_weighted_rows(rarity), "doc_id long, shingles binary, weights binary"),
                   "near-sets")
@@ -223,7 +224,7 @@ def first_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     Texts without words stay. Of rows that repeat the kept doc_id all stay.
     """
     surplus = near_duplicate_classes(docs, similarity).where("doc_id <> class_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    return docs.join(surplus.hint("merge"), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
