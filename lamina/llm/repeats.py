@@ -277,7 +277,7 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
               .agg(F.collect_list(F.struct("owner", "content", "pieces", "at.first",
                                            (F.col("at.last") + min_bytes).alias("end"))).alias("wanted")))
     cut = stored(
-        texts.alias("t").join(wanted.alias("w"), F.expr("t.doc_id <=> w.doc_id AND t.text_key = w.text_key"))
+        texts.alias("t").join(wanted.alias("w").hint("merge"), F.expr("t.doc_id <=> w.doc_id AND t.text_key = w.text_key"))
         .select("text", "wanted").mapInArrow(_cut_pieces, "owner long, content long, pieces long, piece binary"),
         "repeat-texts")
     columns = cut.select("owner", "content", "piece", "pieces")
@@ -351,7 +351,7 @@ def with_ranges(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     found = repeated_ranges(docs, min_bytes)
     rows = docs.select(F.struct("*").alias("row"))
     return rows.alias("d").join(
-        found.alias("f"),
+        found.alias("f").hint("merge"),  # grows with the corpus, so it is never broadcast
         F.expr("d.row.doc_id <=> f.doc_id AND xxhash64(d.row.text) = f.text_key"), "left").select("row", "ranges")
 
 
