@@ -16,7 +16,7 @@ text or in two, is found and cut without ever comparing pairs of texts:
    its occurrences.
 4. Owners with very many distinct pieces (one passage in a large part of the
    corpus, each time in other surroundings) would not fit a block. Their windows
-   are compared by hash in an ordinary grouped count instead, which spreads over
+   are compared by hash in ordinary grouped counts instead, which spread over
    all tasks.
 """
 
@@ -38,16 +38,23 @@ MIN_BYTES = 400
 BLOCK_PIECES = 1000
 #: Bytes of pieces in one suffix array.
 BLOCK_BYTES = 1 << 19
+#: Neighbouring windows that are first compared together where hashes decide.
+STRETCH_WINDOWS = 8
 #: Bits that hold a place within the stretch of text that is hashed at a time.
 _PLACE_BITS = U64(23)
 
 
+def grain_bytes(min_bytes: int) -> int:
+    """Length of the substrings that own windows."""
+    return max(8, min_bytes // 3)
+
+
 def owner_pieces(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Pieces of one text: first and last window start, owner hash and content hash.
 
     A piece covers the bytes from its first window's start to its last window's end.
     """
-    grain = max(8, min_bytes // 3)
+    grain = grain_bytes(min_bytes)
     firsts, lasts, owners, contents = [], [], [], []
     for base in range(0, max(0, len(data) - min_bytes + 1), STRETCH):
         hasher = RangeHasher(data[base:base + STRETCH + min_bytes - 1])
@@ -236,20 +243,64 @@ def _block_rows(min_bytes: int):
     return rows
 
 
-def _window_rows(min_bytes: int):
-    """One row per window of a piece: owner, content, offset and the window's own hash."""
+def _stretch_rows(min_bytes: int):
+    """Cut each piece into stretches of up to ``STRETCH_WINDOWS`` windows.
+
+    Stretches are aligned to the owner's place, so equal windows lie in corresponding
+    stretches; a piece's first and last may lack some windows. ``whole`` is the hash of all bytes
+    of a stretch, ``core`` that of the bytes that all windows of a full one share,
+    ``windows`` the hash of each window.
+    """
+    grain = grain_bytes(min_bytes)
+
     def rows(batches):
         for batch in batches:
+            out: list[list] = [[] for _ in range(6)]
             for owner, content, piece in zip(*(batch.column(i) for i in range(3))):
-                hashes = RangeHasher(np.frombuffer(piece.as_buffer(), np.uint8)).windows(min_bytes)
-                count = len(hashes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(count, owner.as_py())), pa.array(np.full(count, content.as_py())),
-                     pa.array(np.arange(count)), pa.array(hashes.view(np.int64))],
-                    ["owner", "content", "offset", "window"])
+                hasher = RangeHasher(np.frombuffer(piece.as_buffer(), np.uint8))
+                windows = hasher.windows(min_bytes).view(np.int64)
+                place = int(np.argmax(hasher.windows(grain).view(np.int64) == owner.as_py()))
+                full = np.arange(place % STRETCH_WINDOWS - STRETCH_WINDOWS, len(windows), STRETCH_WINDOWS)
+                full = full[full + STRETCH_WINDOWS > 0]
+                first = np.maximum(full, 0)
+                last = np.minimum(full + STRETCH_WINDOWS, len(windows)) - 1
+                out[0] += [owner.as_py()] * len(first)
+                out[1] += [content.as_py()] * len(first)
+                out[2] += first.tolist()
+                out[3] += hasher.ranges(first, last + min_bytes).view(np.int64).tolist()
+                out[4] += hasher.ranges(full + STRETCH_WINDOWS - 1, full + min_bytes).view(np.int64).tolist()
+                out[5] += [windows[i:j + 1] for i, j in zip(first, last)]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x, pa.int64()) for x in out[:5]), pa.array(out[5], pa.list_(pa.int64()))],
+                ["owner", "content", "offset", "whole", "core", "windows"])
     return rows
 
 
+def _repeats_by_hash(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """Repeats among pieces (owner, content, piece) whose owners have too many for one block.
+
+    Most stretches are settled as a whole: they occur again as they are, or not even the
+    part that their windows share does. Only where a repeat begins or ends are
+    single windows compared.
+    """
+    stretches = stored(pieces.mapInArrow(
+        _stretch_rows(min_bytes),
+        "owner long, content long, offset long, whole long, core long, windows array<long>"), "repeat-stretches")
+    wholes = stretches.groupBy("owner", "whole").agg(F.count("*").alias("copies"), F.min("windows").alias("windows"))
+    again = wholes.where("copies > 1")
+    settled = stretches.join(again.select("owner", "whole"), ["owner", "whole"]).select(
+        "owner", "content", "offset", (F.size("windows") - 1 + min_bytes).cast("long").alias("length"))
+    cores = stretches.groupBy("owner", "core").count().where("count > 1").select("owner", "core")
+    edges = (stretches.join(cores, ["owner", "core"]).join(again.select("owner", "whole"), ["owner", "whole"], "left_anti")
+             .select("owner", "content", "offset", F.posexplode("windows").alias("place", "window")))
+    known = again.select("owner", F.explode("windows").alias("window"))
+    twice = (edges.select("owner", "window").unionByName(known).groupBy("owner", "window").count()
+             .where("count > 1").select("owner", "window"))
+    return settled.unionByName(edges.join(twice, ["owner", "window"]).select(
+        "owner", "content", (F.col("offset") + F.col("place")).alias("offset"),
+        F.lit(min_bytes).cast("long").alias("length")))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
 
@@ -284,11 +335,7 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     in_blocks = (columns.where(F.col("pieces") <= BLOCK_PIECES).drop("pieces")
                  .repartition("owner").sortWithinPartitions("owner", "content")
                  .mapInArrow(_block_rows(min_bytes), _FOUND))
-    windows = (columns.where(F.col("pieces") > BLOCK_PIECES).drop("pieces")
-               .mapInArrow(_window_rows(min_bytes), "owner long, content long, offset long, window long"))
-    twice = windows.groupBy("owner", "window").count().where("count > 1").select("owner", "window")
-    by_hash = windows.join(twice, ["owner", "window"]).select(
-        "owner", "content", "offset", F.lit(min_bytes).cast("long").alias("length"))
+    by_hash = _repeats_by_hash(columns.where(F.col("pieces") > BLOCK_PIECES).drop("pieces"), min_bytes)
     whole = distinct.where("copies > 1").select(
         "owner", "content", F.lit(0).cast("long").alias("offset"),
         (F.col("at.last") - F.col("at.first") + min_bytes).alias("length"))
