@@ -339,13 +339,13 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     whole = distinct.where("copies > 1").select(
         "owner", "content", F.lit(0).cast("long").alias("offset"),
         (F.col("at.last") - F.col("at.first") + min_bytes).alias("length"))
-    covered = (whole.unionByName(in_blocks).unionByName(by_hash)
-               .groupBy("owner", "content").agg(F.collect_set(F.struct("offset", "length")).alias("covered")))
-    start = F.col("first") + F.col("c.offset")
+    # The windows of a piece all overlap, so what is covered of it is a single range.
+    covered = (whole.unionByName(in_blocks).unionByName(by_hash).groupBy("owner", "content")
+               .agg(F.min("offset").alias("from"), F.max(F.col("offset") + F.col("length")).alias("to")))
     return (places.join(covered, ["owner", "content"])
-            .select("doc_id", "text_key", "first", F.explode("covered").alias("c"))
             .groupBy("doc_id", "text_key")
-            .agg(F.flatten(F.sort_array(F.collect_set(F.array(start, start + F.col("c.length"))))).alias("ranges")))
+            .agg(F.flatten(F.sort_array(F.collect_set(F.array(F.col("first") + F.col("from"), F.col("first") + F.col("to")))))
+                 .alias("ranges")))
 
 
 def merged(ranges: np.ndarray | None) -> list[tuple[int, int]]:
