@@ -9,9 +9,10 @@ its smoothed inverse document frequency over the whole corpus, so boilerplate co
   probability equal to their weighted Jaccard similarity. Bands of three samples
   are bucket keys: a pair at 0.8 meets in at least one of ten bands with a
   probability above 0.999.
-* In a bucket every text is compared with the bucket's smallest and largest id, so
-  a bucket of n texts costs at most 2n comparisons and is never gathered anywhere.
-  Both ends vary by band, which ties large groups together by many short ways.
+* In a bucket every text is compared with three others: the smallest id, the largest id
+  and the text that meets most others over all its buckets. Edited copies may be alike only through
+  their original, which shares more buckets than any copy. A bucket of n texts costs
+  at most 3n comparisons and is never gathered anywhere.
 * Each pair is verified on the full weighted shingle sets, and the verified links
   are closed to classes with joins.
 """
@@ -196,10 +197,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     distinct = stored(signed.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.min("bands").alias("bands")),
                       "near-distinct")
     placed = distinct.select("first_id", F.explode("bands").alias("band"))
-    ends = (placed.groupBy("band").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
-            .where("low < high"))
-    pairs = stored(placed.join(ends, "band")
-                   .select("first_id", F.explode(F.array("low", "high")).alias("other"))
+    sizes = placed.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = stored(placed.join(sizes.hint("merge"), "band"), "near-shared")
+    company = shared.groupBy("first_id").agg(F.sum("texts").alias("company"))
+    centres = (shared.join(company.hint("merge"), "first_id").groupBy("band")
+               .agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"),
+                    F.max(F.struct("company", "first_id")).alias("centre")))
+    pairs = stored(shared.join(centres.hint("merge"), "band")
+                   .select("first_id", F.explode(F.array("low", "high", "centre.first_id")).alias("other"))
                    .where("first_id <> other")
                    .select(F.least("first_id", "other").alias("a"), F.greatest("first_id", "other").alias("b"))
                    .distinct(), "near-pairs")

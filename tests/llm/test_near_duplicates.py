@@ -63,6 +63,22 @@ def test_large_group_of_near_copies_is_one_class(spark, documents):
     assert [r.doc_id for r in kept] == [0]
 
 
+def test_copies_that_are_alike_only_through_their_original(documents):
+    rng = random.Random(11)
+    word = lambda: "w%d" % rng.randrange(10**6)
+    base = [word() for _ in range(400)]
+    texts = []
+    for _ in range(60):
+        copy = list(base)
+        for at in range(20, 400, 65):
+            copy[at + rng.randrange(40)] = word()
+        texts.append(" ".join(copy))
+    texts.insert(30, " ".join(base))
+    docs = documents(texts)
+    assert set(classes_of_all_pairs(texts, near.shingle_rarity(docs))) == {0}
+    assert {r.class_id for r in near.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_odd_rows(spark, documents):
     rows = [(1, None), (2, ""), (3, "  \n"), (4, "!!!"), (5, "!!!"), (6, "Two words"), (7, "two, words."), (8, "two other"),
             (9, "x " * 50000), (9, "x " * 50000), (10, "x " * 50000)]
