@@ -10,8 +10,10 @@ Spark retry a task and send its requests again.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass, field
@@ -21,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 REPLY_SCHEMA = "request_id bigint, endpoint string, page int, attempts int, body string"
+#: Status of an attempt that brought no complete reply.
+NO_REPLY = 0
 
 
 class Transport(Protocol):
@@ -42,7 +46,10 @@ class Backoff:
 
 @dataclass
 class HttpTransport:
-    """Plain HTTP(S) with a bearer token; the token is only ever put in a header."""
+    """Plain HTTP(S) with a bearer token; the token is only ever put in a header.
+
+    A timeout or a lost connection counts as a failed attempt with status ``NO_REPLY``.
+    """
 
     base_url: str
     paths: dict[str, str]
@@ -61,10 +68,13 @@ class HttpTransport:
         if self.token:
             req.add_header("Authorization", f"Bearer {self.token}")
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
+            try:
+                with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                    return resp.status, resp.read().decode("utf-8")
+            except urllib.error.HTTPError as err:
+                return err.code, err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException) as err:
+            return NO_REPLY, str(err)
 
 
 @dataclass(frozen=True)
@@ -102,7 +112,8 @@ def fetch(requests: DataFrame, transport: Transport, max_attempts: int = 3,
                     if attempt < max_attempts:
                         sleep(backoff.delay(attempt))
                 else:
-                    raise RuntimeError(f"request {req['request_id']} failed after {max_attempts} attempts")
+                    raise RuntimeError(
+                        f"request {req['request_id']} failed after {max_attempts} attempts, last with status {status}")
             yield pd.DataFrame(out, columns=["request_id", "endpoint", "page", "attempts", "body"])
 
     return requests.mapInPandas(run, REPLY_SCHEMA)
