@@ -15,12 +15,17 @@ its smoothed inverse document frequency over the whole corpus, so boilerplate co
   at most 3n comparisons and is never gathered anywhere.
 * Each pair is verified on the full weighted shingle sets, and the verified links
   are closed to classes with joins.
+* Texts of a bucket that were not compared and are still in different classes, such as
+  pages made from one template, are searched for links by their rarest shingles: the
+  first that two near duplicates share, rarest first, has enough weight from there on
+  in both texts to make them 0.8 alike. A template's own wording is
+  common, so it brings few pairs together. No link between texts that met is left out.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -101,30 +106,46 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _text_shingles(text: str | None) -> np.ndarray:
+    return np.unique(shingle_hashes(word_bytes(text), SHINGLE_WORDS))
+
+
+def _stored_shingles(shingles: bytes) -> np.ndarray:
+    return np.frombuffer(shingles, U64)
+
+
+def _frequency_rows(shingles_of: Callable[..., np.ndarray]):
     """How many texts of this task hold a shingle of each class; null stands for the number of texts."""
-    counts, texts = np.zeros(FREQUENCY_CLASSES, np.int64), 0
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            found = np.unique(shingle_hashes(word_bytes(text), SHINGLE_WORDS))
-            if len(found):
-                texts += 1
-                counts += np.bincount(frequency_class(found), minlength=FREQUENCY_CLASSES)
-    held = np.flatnonzero(counts)
-    if texts:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([None, *held.tolist()], pa.int32()), pa.array([texts, *counts[held].tolist()], pa.int64())],
-            ["class", "texts"])
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, texts = np.zeros(FREQUENCY_CLASSES, np.int64), 0
+        for batch in batches:
+            for value in batch.column(0).to_pylist():
+                found = shingles_of(value)
+                if len(found):
+                    texts += 1
+                    counts += np.bincount(frequency_class(found), minlength=FREQUENCY_CLASSES)
+        held = np.flatnonzero(counts)
+        if texts:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *held.tolist()], pa.int32()), pa.array([texts, *counts[held].tolist()], pa.int64())],
+                ["class", "texts"])
+    return rows
 
 
-def shingle_rarity(docs: DataFrame) -> np.ndarray:
-    """Smoothed inverse document frequency by shingle class, over all texts."""
-    rows = docs.select("text").mapInArrow(_frequency_rows, "class int, texts long")
+def _class_counts(values: DataFrame, shingles_of: Callable[..., np.ndarray]) -> tuple[np.ndarray, int]:
+    """The number of texts by shingle class, at least 1, and of all texts; ``values`` has one column."""
+    rows = values.mapInArrow(_frequency_rows(shingles_of), "class int, texts long")
     table = rows.groupBy("class").agg(F.sum("texts").alias("texts")).toPandas()
     total = int(table.loc[table["class"].isna(), "texts"].sum())
     counts = np.ones(FREQUENCY_CLASSES)
     known = table[table["class"].notna()]
     counts[known["class"].astype(int)] = known["texts"]
+    return counts, total
+
+
+def shingle_rarity(docs: DataFrame) -> np.ndarray:
+    """Smoothed inverse document frequency by shingle class, over all texts."""
+    counts, total = _class_counts(docs.select("text"), _text_shingles)
     return (1 + RARITY_SHARE * np.log(np.maximum(max(total, 1) / counts, 1))).astype(np.float32)
 
 
@@ -181,6 +202,63 @@ def _similarity(s1: pd.Series, w1: pd.Series, s2: pd.Series, w2: pd.Series) -> p
                       for a, b, c, d in zip(s1, w1, s2, w2)], dtype=float)
 
 
+def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs that are near duplicates by their full weighted shingle sets."""
+    one, two = (sets.select(F.col("doc_id").alias(k), F.struct("shingles", "weights").alias(f"set_{k}")) for k in "ab")
+    return (pairs.join(one, "a").join(two, "b")
+            .where(_similarity("set_a.shingles", "set_a.weights", "set_b.shingles", "set_b.weights") >= similarity)
+            .select("a", "b"))
+
+
+def rarest_shingles(shingles: np.ndarray, weights: np.ndarray, counts: np.ndarray,
+                    similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles by which a text finds its near duplicates, and the text's weight from each of them on.
+
+    In an order that is the same for all texts, rarest first, everything that two texts share
+    lies from their first shared shingle on. Near duplicates share at least ``similarity`` of
+    either one's weight, so with less than that left a shingle cannot be their first.
+    """
+    order = np.lexsort((shingles, counts[frequency_class(shingles)]))
+    onward = np.cumsum(weights[order][::-1], dtype=np.float64)[::-1]
+    kept = onward >= onward[0] * (similarity - 1e-6)
+    return shingles[order][kept], onward[kept]
+
+
+def _rare_rows(counts, similarity: float):
+    def rows(batches):
+        for batch in batches:
+            for doc_id, shingles, weights in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                rare, onward = rarest_shingles(
+                    _stored_shingles(shingles), np.frombuffer(weights, np.float32), counts.value, similarity)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rare.view(np.int64)), pa.array(np.full(len(rare), doc_id, np.int64)),
+                     pa.array(np.full(len(rare), onward[0])), pa.array(onward)],
+                    ["shingle", "first_id", "weight", "onward"])
+    return rows
+
+
+def _uncompared_pairs(open_texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts in different components that may be near duplicates by their rarest shingles.
+
+    ``open_texts`` has first_id and component. The texts of a shingle's largest component are
+    only paired with the others, so a large group of copies costs no pairs of its own.
+    """
+    held = stored(sets.join(open_texts.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id"), "near-open-sets")
+    counts = sets.sparkSession.sparkContext.broadcast(_class_counts(held.select("shingles"), _stored_shingles)[0])
+    rare = stored(held.select("doc_id", "shingles", "weights")
+                  .mapInArrow(_rare_rows(counts, similarity), "shingle long, first_id long, weight double, onward double")
+                  .join(open_texts.hint("merge"), "first_id"), "near-rare")
+    largest = (rare.groupBy("shingle", "component").agg(F.count("*").alias("texts"))
+               .groupBy("shingle").agg(F.count("*").alias("components"), F.max(F.struct("texts", "component")).alias("most"))
+               .where("components > 1").select("shingle", F.col("most.component").alias("largest")))
+    others = rare.join(largest.hint("merge"), "shingle").where("component <> largest")
+    return (others.alias("x").join(rare.hint("merge").alias("y"), "shingle")
+            .where("x.component <> y.component AND (x.first_id < y.first_id OR y.component = x.largest)")
+            .where(F.least("x.onward", "y.onward") >= (F.col("x.weight") + F.col("y.weight")) * (similarity / (1 + similarity) - 1e-6))
+            .select(F.least("x.first_id", "y.first_id").alias("a"), F.greatest("x.first_id", "y.first_id").alias("b"))
+            .distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of near duplicates per text: doc_id and class_id, the smallest doc_id of its class.
 
@@ -213,14 +291,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sets = stored(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
                   .select("doc_id", "text").mapInArrow(_weighted_rows(rarity), "doc_id long, shingles binary, weights binary"),
                   "near-sets")
-    one, two = (sets.select(F.col("doc_id").alias(k), F.struct("shingles", "weights").alias(f"set_{k}")) for k in "ab")
-    links = (pairs.join(one, "a").join(two, "b")
-             .where(_similarity("set_a.shingles", "set_a.weights", "set_b.shingles", "set_b.weights") >= similarity)
-             .select("a", "b"))
-    classes = connected_components(links).withColumnRenamed("node", "first_id")
+    classes = stored(connected_components(_links(pairs, sets, similarity)).withColumnRenamed("node", "first_id"), "near-classes")
+    # Only a bucket's centres were compared with all of its texts. The others are open if they have several components.
+    rest = (shared.join(centres.hint("merge"), "band").where("first_id NOT IN (low, high, centre.first_id)")
+            .join(classes.hint("merge"), "first_id", "left")
+            .select("band", "first_id", F.coalesce("component", "first_id").alias("component")))
+    several = rest.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    open_texts = stored(rest.join(several.hint("merge"), "band").select("first_id", "component").distinct(), "near-open")
+    more = _uncompared_pairs(open_texts, sets, similarity).join(pairs.hint("merge"), ["a", "b"], "left_anti")
+    label_a, label_b = (open_texts.select(F.col("first_id").alias(k), F.col("component").alias(f"component_{k}")) for k in "ab")
+    joined = connected_components(_links(stored(more, "near-more-pairs"), sets, similarity)
+                                  .join(label_a.hint("merge"), "a").join(label_b.hint("merge"), "b")
+                                  .select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    joined = joined.select(F.col("node").alias("part"), F.col("component").alias("whole"))
     return (signed.select("doc_id", "content")
             .join(distinct.select("content", "first_id"), "content").join(classes, "first_id", "left")
-            .groupBy("doc_id").agg(F.min(F.coalesce("component", "first_id")).alias("class_id")))
+            .withColumn("part", F.coalesce("component", "first_id")).join(joined.hint("merge"), "part", "left")
+            .groupBy("doc_id").agg(F.min(F.coalesce("whole", "part")).alias("class_id")))
 
 
 def first_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

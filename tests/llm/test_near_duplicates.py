@@ -79,6 +79,39 @@ def test_copies_that_are_alike_only_through_their_original(documents):
     assert {r.class_id for r in near.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_close_pairs_inside_a_large_template_family(documents):
+    rng = random.Random(17)
+    word = lambda: "w%d" % rng.randrange(10**6)
+    template, texts = [word() for _ in range(320)], []
+    for i in range(400):
+        own = [word() for _ in range(48)]
+        texts.append(" ".join(template + own))
+        if i % 10 == 0:
+            texts.append(" ".join(template + own[:26] + [word() for _ in range(22)]))
+    rng.shuffle(texts)
+    docs = documents(texts)
+    want = classes_of_all_pairs(texts, near.shingle_rarity(docs))
+    assert len(set(want)) == 400
+    got = {r.doc_id: r.class_id for r in near.near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
+def test_near_duplicates_share_one_of_their_rarest_shingles():
+    rng = np.random.default_rng(4)
+    counts, found = rng.integers(1, 50, near.FREQUENCY_CLASSES).astype(float), 0
+    for _ in range(400):
+        ids = np.unique(rng.integers(0, 2**63, 300, dtype=np.int64).astype(np.uint64))
+        weights = rng.uniform(0.5, 4, len(ids)).astype(np.float32)
+        cut, start = rng.integers(0, 50, 2)
+        one, two = (ids[:len(ids) - cut], weights[:len(ids) - cut]), (ids[start:], weights[start:])
+        if near.weighted_jaccard(one, two) >= 0.8:
+            found += 1
+            (rare_one, left_one), (rare_two, left_two) = (near.rarest_shingles(*s, counts, 0.8) for s in (one, two))
+            _, i, j = np.intersect1d(rare_one, rare_two, return_indices=True)
+            assert np.minimum(left_one[i], left_two[j]).max() >= (left_one[0] + left_two[0]) * 0.8 / 1.8 - 1e-3
+    assert found > 50
+
+
 def test_odd_rows(spark, documents):
     rows = [(1, None), (2, ""), (3, "  \n"), (4, "!!!"), (5, "!!!"), (6, "Two words"), (7, "two, words."), (8, "two other"),
             (9, "x " * 50000), (9, "x " * 50000), (10, "x " * 50000)]
