@@ -46,11 +46,11 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(raw: bytes) -> np.ndarray:
-    """The kept anchors' 32-bit hashes in text order; a shorter text is one anchor, an empty one none."""
-    if len(raw) < ANCHOR_BYTES:
+    """The kept anchors' 32-bit hashes in text order; a text without any is one anchor, an empty one none."""
+    hashes, places = anchors(np.frombuffer(raw, np.uint8))
+    if not len(hashes):
         whole = hashlib.blake2b(raw, digest_size=4).digest() if raw else b""
         return np.frombuffer(whole, "<u4")
-    hashes, places = anchors(np.frombuffer(raw, np.uint8))
     short, first = np.unique((hashes >> U64(32)).astype(np.uint32), return_index=True)
     kept = slice(0, KEPT_ANCHORS)
     return short[kept][np.argsort(places[first[kept]])]

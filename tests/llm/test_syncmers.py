@@ -22,6 +22,16 @@ def test_anchors_follow_the_definition():
     assert syncmers.anchors(data)[1].tolist() == want
 
 
+def test_short_texts_have_fingerprints_of_their_own():
+    rng = random.Random(6)
+    for size in range(1, 41):
+        one, two = (syncmers.fingerprint(rng.randbytes(size // 2 + 1) + b"." * (size - size // 2 - 1)) for _ in range(2))
+        assert len(one) and len(two)
+        if size >= 8:
+            assert syncmers.likeness(one, two) < 1 == syncmers.likeness(one, one)
+    assert not len(syncmers.fingerprint(b""))
+
+
 def test_every_text_meets_the_next_smaller_id(spark, documents):
     rng = random.Random(2)
     texts = {i * 7 + 3: sentence(rng, rng.randint(0, 60)) for i in range(150)} | {5000: None, 5001: "", 5002: "ab", 9000: "x" * 30000}
