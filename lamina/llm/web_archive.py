@@ -31,10 +31,9 @@ RECORDS = ("record_id string, type string, concurrent_to string, refers_to strin
            "payload_bytes long, payload_digest string, fields map<string,string>, payload binary")
 
 
-def _record_id(kind: str) -> Column:
-    """A stable UUID from the page's id."""
-    name = F.md5(F.concat(F.lit(f"{kind}:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(":"),
-                          F.coalesce("url", F.lit(""))))
+def _record_id(kind: str, page: Column | str = "name", number: Column | str = "number") -> Column:
+    """A stable UUID from the page's name and its number among equal pages."""
+    name = F.md5(F.concat_ws(":", F.lit(kind), page, F.col(number).cast("string") if isinstance(number, str) else number))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"),
                     F.lit(">"))
 
@@ -56,17 +55,21 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
 
     ``pages`` has page_id, url and html. A null html is an empty payload; without a url the
     record has no target. Of equal payloads of at least ``revisit_bytes`` bytes the largest
-    page_id keeps the payload.
+    page_id keeps the payload. Every row has records of its own, also if rows are equal.
     """
     page = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20]", "%20").alias("url"),
                         F.coalesce("html", F.lit("")).alias("html"))
-    page = page.select("*", F.sha1(F.col("html").cast("binary")).alias("digest"), F.octet_length("html").alias("size"),
-                       _record_id("response").alias("response_id"))
-    keepers = (page.where(F.col("size") >= revisit_bytes).groupBy("digest")
-               .agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "response_id")).alias("kept"))
-               .where("copies > 1").select("digest", "kept"))
-    page = page.join(keepers, "digest", "left")
-    revisit = F.coalesce(F.col("kept.page_id") != F.col("page_id"), F.lit(False))
+    page = page.select("*", F.sha1(F.col("html").cast("binary")).alias("digest"), F.octet_length("html").alias("size"))
+    page = page.withColumn("name", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
+    large = page.where(F.col("size") >= revisit_bytes).select("digest", "page_id", "name")
+    keepers = (large.groupBy("digest").agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "name")).alias("kept"))
+               .where("copies > 1").select("digest", F.col("kept.name").alias("kept")))
+    kept = large.select("digest", "name").distinct().join(keepers, "digest").select("name", "kept")
+    # The join leaves equal rows side by side, so numbering them moves no payload again.
+    page = (page.join(kept.hint("merge"), "name", "left")
+            .withColumn("number", F.expr("count(*) OVER (PARTITION BY name ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"))
+            .withColumn("response_id", _record_id("response")))
+    revisit = F.col("kept").isNotNull() & ((F.col("kept") != F.col("name")) | (F.col("number") > 1))
     target = F.col("url")
     host = F.coalesce(F.expr("try_parse_url(url, 'HOST')"), F.lit(""))
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
@@ -76,7 +79,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
         F.when(revisit, head).otherwise(F.concat(head, "html")), date, WARC_Target_URI=target,
         WARC_Payload_Digest=F.concat(F.lit("sha1:"), "digest"),
         WARC_Profile=F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-        WARC_Refers_To=F.when(revisit, F.col("kept.response_id")), Content_Type="application/http; msgtype=response")
+        WARC_Refers_To=F.when(revisit, _record_id("response", "kept", F.lit("1"))), Content_Type="application/http; msgtype=response")
     request = _record("request", _record_id("request"), F.concat(F.lit(f"GET / HTTP/1.1{_END}Host: "), host, F.lit(_END * 2)),
                       date, WARC_Target_URI=target, WARC_Concurrent_To=F.col("response_id"),
                       Content_Type="application/http; msgtype=request")
@@ -189,7 +192,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_location(spark, "web-archive")
     write_archive(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
     found = captures(read_archive(spark, path, payload=False)).select(
-        "capture_id", F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "response")
+        "capture_id", F.nullif(F.col("metadata.fields")["page-id"], F.lit("")).cast("long").alias("page_id"), "response")
     kept = found.where("response.type = 'response'").select(
         F.col("capture_id").alias("kept_id"), F.col("page_id").alias("refers_to"))
     return (found.join(kept, F.col("response.refers_to") == F.col("kept_id"), "left")

@@ -40,6 +40,19 @@ def test_capture_joins_its_records(spark, tmp_path):
     assert row[0].metadata.concurrent_to == row[0].response.record_id == row[0].capture_id
 
 
+def test_every_row_comes_back_also_if_ids_repeat(spark, tmp_path):
+    big = "<p>long</p>" * 200
+    rows = [(1, "http://a.example", "same")] * 3 + [(None, "http://a.example", text) for text in ("one", "two", None, big, big)] \
+        + [(2, "http://b.example", big)] * 2 + [(None, None, "three")]
+    spark.createDataFrame(rows, PAGES).repartition(3).write.parquet(str(tmp_path / "pages.parquet"))
+    got = archive.archived_pages(spark, str(tmp_path)).collect()
+    key = lambda row: (row[0] or 0, row[1])
+    assert sorted(((r.page_id, r.payload_digest) for r in got), key=key) \
+        == sorted(((i, hashlib.sha1((html or "").encode()).hexdigest()) for i, _, html in rows), key=key)
+    copies = [(r.record_type, r.refers_to) for r in got if r.payload_bytes == len(big)]
+    assert sorted(copies, key=str) == [("response", None)] + [("revisit", 2)] * 3
+
+
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert archive.archived_pages(spark, str(tmp_path)).count() == 0
