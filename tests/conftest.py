@@ -1,27 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB oracle."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 
 from lamina.session import build_session
 
-TABLES = ("marca", "produto", "meta", "pedido", "pedido_item", "api_responses")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,47 +17,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(root: str, extra: dict | None = None) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    for name, sql in (extra or {}).items():
-        con.execute(f"CREATE VIEW {name} AS {sql}")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def rows_of_duck(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql: str):
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")

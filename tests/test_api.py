@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, sf_dir
 from lamina.plans import api
+from helpers import assert_same_rows, duck, sf_dir
 
 CASES = {
     "json_envelope": (api.json_envelope, api.JSON_ENVELOPE_SQL),

@@ -6,18 +6,18 @@ from collections import Counter
 
 import pytest
 
-from conftest import _norm, rows_of_spark, sf_dir
 from lamina.plans import gold, medallion, silver
 from lamina.schemas import ENTITIES, GOLD_SCHEMA
 from lamina.session import work_location
 from replay import replay
+from helpers import norm, rows_of_spark, sf_dir
 
 GOLD_NAMES = GOLD_SCHEMA.fieldNames()
 
 
 def expected_gold(sf: str) -> Counter:
     _, rows = replay(sf_dir(sf))
-    return Counter(tuple(_norm(r[c]) for c in GOLD_NAMES) for r in rows)
+    return Counter(tuple(norm(r[c]) for c in GOLD_NAMES) for r in rows)
 
 
 def diff(got: Counter, want: Counter) -> str:
@@ -45,7 +45,7 @@ def test_runner_in_batches_equals_daily_replay(spark):
         table = silver.read_silver(spark, entity, wh.path(entity.silver_table))
         names = table.columns
         stored = rows_of_spark(table)
-        expected = Counter(tuple(_norm(r[c]) for c in names) for r in silver_want[entity.file])
+        expected = Counter(tuple(norm(r[c]) for c in names) for r in silver_want[entity.file])
         assert stored == expected, (entity.silver_table, diff(stored, expected))
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, sf_dir
 from lamina.plans import analytics, gold, reports, silver
+from helpers import assert_same_rows, duck, sf_dir
 
 
 def oracle(sf: str):

@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark, sf_dir
 from lamina.operators.records import first_success
 from lamina.operators.upsert import merge_upsert
 from lamina.plans import api, extension, medallion, silver
@@ -16,6 +15,7 @@ from lamina.session import work_location
 from lamina.sources import tables
 from lamina.sources.files import delivered, read_csv_by_header
 from lamina.streaming.silver_stream import start_silver_stream
+from helpers import rows_of_spark, sf_dir
 
 ROWS = "id long, day date"
 D = [dt.date(2024, 1, d) for d in range(1, 10)]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, sf_dir
 from lamina.plans import gold, silver
+from helpers import assert_same_rows, duck, sf_dir
 
 SILVER = {
     "silver_brands": (silver.silver_brands, silver.SILVER_BRANDS_SQL),
