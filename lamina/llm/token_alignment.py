@@ -27,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lamina.llm.work import stored
 
-#: Bytes of text that are aligned together; a longer text is a batch of its own.
-BATCH_BYTES = 4 << 20
+#: Characters of text that are aligned in one step; a longer text is a step of its own.
+STEP = 1 << 19
+#: Characters of text whose links are gathered in one batch, from several steps.
+BATCH = 4 << 20
 #: The split pattern of the byte-level BPE.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"
@@ -172,29 +174,45 @@ def _align(a_file: str, b_file: str):
         a, b = tokenizers(a_file, b_file)
         sizes = [np.array([len(p) for p in side.pieces]) for side in (a, b)]
         number = TaskContext.get().partitionId() << 32
+        steps, size = [], 0
         for docs, texts in _cut(batches):
-            found = Alignment(*_shared(texts, a, b), *sizes)
-            pairs, place, n = np.unique(found.a_linked << 32 | found.b_linked, return_inverse=True, return_counts=True)
-            links = np.bincount(found.link_text, minlength=len(texts))
-            figures = pa.StructArray.from_arrays(
-                [pa.array(docs, pa.int64()), *map(pa.array, (found.n_a, found.n_b, found.n_groups, links)),
-                 pa.array(found.group_digests(), pa.string())], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x))
-                     for x in (figures, (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), lists[0], pa.array([place.astype("<i4").tobytes()], pa.binary()), *lists[1:]],
-                ["batch", "texts", "pair", "a", "b", "n"])
-            number += 1
+            steps.append(_step(docs, Alignment(*_shared(texts, a, b), *sizes)))
+            size += sum(map(len, texts))
+            if size >= BATCH:
+                yield _gathered(number, steps)
+                number, steps, size = number + 1, [], 0
+        if steps:
+            yield _gathered(number, steps)
     return rows
 
 
+def _step(docs: list[int], found: Alignment) -> tuple[pa.StructArray, np.ndarray]:
+    """The figures of a step's texts, and the pair of ids of each link as one number."""
+    links = np.bincount(found.link_text, minlength=len(docs))
+    figures = pa.StructArray.from_arrays(
+        [pa.array(docs, pa.int64()), *map(pa.array, (found.n_a, found.n_b, found.n_groups, links)),
+         pa.array(found.group_digests(), pa.string())], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
+    return figures, found.a_linked << 32 | found.b_linked
+
+
+def _gathered(number: int, steps: list[tuple[pa.StructArray, np.ndarray]]) -> pa.RecordBatch:
+    """One row for several steps, with each distinct pair once."""
+    figures = pa.concat_arrays([figures for figures, _ in steps])
+    pairs, place, n = np.unique(np.concatenate([links for _, links in steps]), return_inverse=True, return_counts=True)
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x))
+             for x in (figures, (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number]), lists[0], pa.array([place.astype("<i4").tobytes()], pa.binary()), *lists[1:]],
+        ["batch", "texts", "pair", "a", "b", "n"])
+
+
 def _cut(batches):
-    """Ids and texts in batches of bounded size; null texts count as empty."""
+    """Ids and texts in steps of bounded size; null texts count as empty."""
     docs, texts, size = [], [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             value = text.as_py() or ""
-            if size and size + len(value) > BATCH_BYTES:
+            if size and size + len(value) > STEP:
                 yield docs, texts
                 docs, texts, size = [], [], 0
             docs.append(doc)

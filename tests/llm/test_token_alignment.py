@@ -78,7 +78,8 @@ def test_odd_and_repeated_texts(spark, documents):
 
 
 def test_batches_hold_every_text_once(monkeypatch):
-    monkeypatch.setattr(alignment, "BATCH_BYTES", 10)
+    monkeypatch.setattr(alignment, "STEP", 10)
+    monkeypatch.setattr(alignment, "BATCH", 30)
     batch = pa.record_batch([pa.array([1, 2, 3, 4, 5]), pa.array(["four", "more", None, "a text of many letters", ""])], ["doc_id", "text"])
     assert list(alignment._cut([batch, batch.slice(4)])) == [
         ([1, 2, 3], ["four", "more", ""]), ([4], ["a text of many letters"]), ([5, 5], ["", ""])]
