@@ -41,7 +41,8 @@ COLUMN_MAPPING = {
     "customers": {"id": "customer_id", "name": "customer_name"},
     "orders": {"id": "order_id", "total": "order_amount"},
 }
-
+#: Types of canonical columns that the API sends as text.
+CANONICAL_TYPES = {"order_id": "bigint"}
 
 #: Field types per endpoint; other fields are text. Endpoints not listed here are inferred.
 FIELD_TYPES = {
@@ -120,7 +121,8 @@ def clean_endpoints(spark: SparkSession, replies: DataFrame, work: str | None =
         kept, gone = drop_null_columns(tagged)
         timed = coerce_temporal(kept, None if temporal is None else [c for c in kept.columns if c in temporal])
         renames = dict((mapping or {}).get(endpoint, {}))
-        frames[endpoint] = timed.withColumnsRenamed(renames) if renames else timed
+        typed = {c: F.col(c).cast(CANONICAL_TYPES[c]) for c in renames.values() if c in CANONICAL_TYPES}
+        frames[endpoint] = timed.withColumnsRenamed(renames).withColumns(typed)
         dropped[endpoint] = gone
     return Endpoints(frames, dropped, order)
 

@@ -83,6 +83,28 @@ def apply_days(spark: SparkSession, entity: Entity, bronze: DataFrame, path: str
                        cluster_by=entity.cluster)
 
 
+def rebuild_keys(spark: SparkSession, entity: Entity, bronze: DataFrame, path: str, changed: DataFrame,
+                 day: dt.date) -> None:
+    """Give the keys in ``changed`` the state that the bronze days now lead to; other keys stay.
+
+    Keys that no day delivers any more disappear. Rows with a null key belong to
+    their load day alone, so those of ``day`` are rebuilt.
+    """
+    keys, part = entity.keys, entity.partition
+    finish_pending(spark, path)
+
+    def chosen(rows: DataFrame, day_column: str) -> DataFrame:
+        keyed = rows.filter(~any_null(keys)).join(changed.select(*keys), list(keys), "left_semi")
+        return keyed.unionByName(rows.filter(any_null(keys) & (F.col(day_column) == F.lit(day))))
+
+    target = read_silver(spark, entity, path)
+    old = chosen(target, INSERT_DT).checkpoint()
+    new = silver_state(entity, chosen(bronze, PARTITION)).checkpoint()
+    touched = partition_values(old.select(part).unionByName(new.select(part)), part)
+    kept = _without(target.filter(_in_values(part, touched)), old, keys)
+    replace_partitions(kept.unionByName(new), path, part, touched, cluster_by=entity.cluster)
+
+
 def _in_values(col: str, values: set):
     plain = sorted(v for v in values if v is not None)
     cond = F.col(col).isin(plain) if plain else F.lit(False)

@@ -82,7 +82,7 @@ def test_layers_in_turn_equal_the_runner(spark):
         assert all(r.task.startswith(layer) for r in report.collect())
     whole = work_location(spark, "whole")
     want = medallion.run(spark, sf_dir("sf0.001"), whole, days)
-    assert rows_of_spark(medallion.run(spark, sf_dir("sf0.001"), root, days)) == rows_of_spark(want)
+    assert rows_of_spark(medallion.run(spark, sf_dir("sf0.001"), root, days, resume=True)) == rows_of_spark(want)
 
 
 def test_failures_survive_column_pruning(spark):
@@ -100,7 +100,10 @@ def test_api_types_do_not_depend_on_the_rows(spark):
         types = dict(api.api_ingest(spark, sf_dir(sf)).dtypes)
         assert (types["id"], types["total"], types["customer_id"], types["active"]) == ("string", "string", "bigint", "boolean")
         assert types["shipping"] == "struct<uf:string,zip:string>"
-        assert dict(api.column_mapping(spark, sf_dir(sf)).dtypes)["customer_id"] == "string"
+        mapped = api.column_mapping(spark, sf_dir(sf))
+        assert (dict(mapped.dtypes)["customer_id"], dict(mapped.dtypes)["order_id"]) == ("string", "bigint")
+        sent = api.api_ingest(spark, sf_dir(sf)).where("_source_table = 'orders'").select(F.col("id").cast("bigint"))
+        assert rows_of_spark(mapped.where("_source_table = 'orders'").select("order_id")) == rows_of_spark(sent)
 
 
 def test_indented_reply(spark):
