@@ -62,17 +62,20 @@ def latest_delivery(rows: DataFrame) -> dt.date | None:
 
 
 def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str],
-                       schema: T.StructType) -> DataFrame:
+                       schema: T.StructType, file_column: str | None = None) -> DataFrame:
     """Read comma-separated files with a header row into ``schema``, binding by each file's own header.
 
+    Folders are read with all folders in them; ``file_column`` adds each row's file path under that name.
+
     Every field is first read as text and then cast to the declared type, so a
     value that does not parse fails the read instead of turning into null; a row
     with the wrong number of fields fails too (``FAILFAST``). Files may order their
     columns differently but must hold the same ones. Quotes are doubled inside
-    quoted fields, which may hold line breaks, and an empty unquoted field is null.
+    quoted fields, which may hold line breaks. An empty unquoted field is null, a quoted one is empty text.
     """
-    reader = (spark.read.option("inferSchema", False).option("multiLine", True)
+    reader = (spark.read.option("inferSchema", False).option("multiLine", True).option("recursiveFileLookup", True)
               .option("sep", ",").option("quote", '"').option("escape", '"')
+              .option("nullValue", "\0")  # else quoted empty text is read as null, too
               .option("mode", "FAILFAST").option("encoding", "UTF-8")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     paths = paths if isinstance(paths, str) else list(paths)
@@ -87,5 +90,6 @@ def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str],
     headers = lines.where(is_header).select("file", F.col("line").alias("header")).distinct()
     bound = lines.where(~is_header).join(headers, "file", "left").where(
         passes(F.col("header").isNotNull(), "a delivered file has no header row, or other columns than the rest"))
-    return bound.select(*[F.element_at("line", F.array_position("header", f.name).cast("int")).cast(f.dataType).alias(f.name)
-                          for f in schema.fields])
+    columns = [F.element_at("line", F.array_position("header", f.name).cast("int")).cast(f.dataType).alias(f.name)
+               for f in schema.fields]
+    return bound.select(*columns, *([F.col("file").alias(file_column)] if file_column else []))
