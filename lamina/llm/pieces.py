@@ -5,9 +5,12 @@ vocabulary continues from a letter into a ``▁``, so a text is the sequence of
 pre-tokens: a run of ``▁`` with the letters behind it. Each is solved once per task
 and remembered, whole texts are then look-ups.
 
-:class:`PieceEncoder` finds the best segmentation under the pieces' scores. An
+:class:`PieceEncoder` finds the segmentation that the model itself gives. An
 Aho-Corasick automaton reads a pre-token once; at every position the matched
-piece and those on its output links relax the best score that ends there.
+piece and those on its output links relax the best score that ends there. The
+models merge neighbours in the order of their scores, so a piece may only follow one
+that merging would have left apart from it. A sequence in which that holds for all
+neighbours is the merge result, with the same ids as the library's.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 SPACE = "▁"
-#: Pre-tokens that a task remembers before it starts afresh, and the longest one kept.
+#: Pre-tokens, and pairs of pieces, that a task remembers before it starts afresh, and the longest pre-token kept.
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
 
@@ -57,14 +60,14 @@ def check_vocabulary(pieces: Iterable[str]) -> None:
 
 
 class PieceEncoder:
-    """Best-score segmentation with the pieces of a SentencePiece model, and its inverse."""
+    """Segmentation into the pieces of a SentencePiece merge model, and its inverse."""
 
     def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self._bytes = [model.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
         self._raw: list[bytes] = []
+        self._scores: dict[str, float] = {}
         self._automaton = ahocorasick.Automaton()
-        plain, lowest = [], 0.0
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -74,26 +77,39 @@ class PieceEncoder:
             else:
                 self._raw.append(piece.replace(SPACE, " ").encode())
                 self._automaton.add_word(piece, (i, len(piece), model.get_score(i)))
-                plain.append(piece)
-                lowest = min(lowest, model.get_score(i))
-        check_vocabulary(plain)
+                self._scores[piece] = model.get_score(i)
+        check_vocabulary(self._scores)
         self._automaton.make_automaton()
-        self._by_bytes = lowest - 10.0  # a character outside the vocabulary, for each of its bytes
+        self._by_bytes = min(self._scores.values()) - 10.0  # a character outside the vocabulary, for each of its bytes
+        self._apart = lru_cache(maxsize=REMEMBERED)(self._stay_apart)
         self._ids = Remembered(self._solve)
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two neighbouring pieces ends in just these pieces."""
+        parts = list(left + right)
+        while True:
+            scores = [self._scores.get(a + b) for a, b in zip(parts, parts[1:])]
+            best = max((x for x in scores if x is not None), default=None)
+            if best is None:
+                return parts == [left, right]
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
     def _solve(self, token: str) -> bytes:
         """Ids of one pre-token as little-endian 32-bit numbers."""
         best = [0.0] + [None] * len(token)
-        back: list[tuple[int, int]] = [(0, 0)] * (len(token) + 1)
+        back: list[tuple[int, int]] = [(0, -1)] * (len(token) + 1)
         matches = self._automaton.iter(token)
         match = next(matches, None)
         for end in range(1, len(token) + 1):
             char = token[end - 1]
             while match is not None and match[0] == end - 1:
                 piece, length, score = match[1]
-                total = best[end - length] + score
-                if best[end] is None or total > best[end]:
-                    best[end], back[end] = total, (end - length, piece)
+                start = end - length
+                total = best[start] + score
+                if (best[end] is None or total > best[end]) and (
+                        back[start][1] < 0 or self._apart(token[back[start][0]:start], token[start:end])):
+                    best[end], back[end] = total, (start, piece)
                 match = next(matches, None)
             if best[end] is None:
                 best[end] = best[end - 1] + self._by_bytes * len(char.encode("utf-8", "surrogatepass"))

@@ -1,4 +1,4 @@
-"""Encoding by round trip and brute-force segmentation; token counts against the library."""
+"""Encoding by round trip and against the library's ids; token counts against the library."""
 
 from __future__ import annotations
 
@@ -34,17 +34,18 @@ def test_round_trip_gives_every_text_back(spark, documents):
         assert coder.decode(rows[i].pieces) == (text or "")
 
 
-def test_segmentation_has_the_best_score(library):
+def test_ids_equal_the_library(library):
     coder = pieces.encoder(pieces.default_model())
-    vocabulary = {library.id_to_piece(i): library.get_score(i) for i in range(library.get_piece_size()) if not library.is_byte(i)}
-    for text in ["international", "the thing", "unbelievable  tions"]:
-        whole = "▁" + text.replace(" ", "▁")
-        best = [0.0] + [float("-inf")] * len(whole)
-        for end in range(1, len(whole) + 1):
-            best[end] = max(best[start] + vocabulary.get(whole[start:end], float("-inf")) for start in range(end))
-        ids = coder.encode(text).tolist()
-        assert sum(library.get_score(i) for i in ids) == best[-1]
-        assert library.decode(ids) == text
+    rng = random.Random(11)
+    letters = ["".join(rng.choices("aeinorst lmdh.,0123456789-\n", k=rng.randint(1, 80))) for _ in range(3000)]
+    for text in letters + [t for t in ODD_TEXTS + random_texts(2000) if t and pieces.SPACE not in t]:
+        assert coder.encode(text).tolist() == library.encode(text), text[:80]
+
+
+def test_repeated_rows_and_clashing_columns(spark, documents):
+    docs = documents([(1, "to be"), (1, "to be"), (None, "or not")]).selectExpr("*", "lang AS pieces", "n_chars AS n_pieces")
+    assert sorted((r.doc_id or 0, r.n_pieces) for r in pieces.encode_texts(docs, pieces.default_model()).collect()) \
+        == [(0, 2), (1, 2), (1, 2)]
 
 
 def test_counts_equal_the_library(spark, documents, library):

@@ -63,3 +63,16 @@ def test_mixed_rows_and_odd_tables(spark, documents):
     assert out.columns == docs.columns and {r.doc_id for r in out.collect()} <= {1, 2}
     assert mix.mixed_documents(docs.where("false")).count() == 0
     assert mix.mix_sources(documents([(1, None), (2, "")])).where("copies > 0").count() == 0
+
+
+def test_long_texts_are_drawn_less_often(spark, documents):
+    docs = documents([(i, "w " * (100 if i % 2 else 4), "a") for i in range(2000)])
+    drawn = {r["size"]: r["n"] for r in mix.mix_sources(docs, share=0.5).where("copies > 0").groupBy("size").count()
+             .withColumnRenamed("count", "n").collect()}
+    assert drawn[4] > 1.3 * drawn[100]
+
+
+def test_short_texts_fill_what_a_long_one_leaves(spark, documents):
+    docs = documents([(0, "w " * 3000, "a")] + [(i, "w " * 10, "a") for i in range(1, 200)])
+    taken = mix.mix_sources(docs, share=0.3).selectExpr("sum(copies * size) AS taken", "max(target) AS target").first()
+    assert abs(taken.taken - taken.target) <= 5
