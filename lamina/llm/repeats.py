@@ -414,8 +414,12 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: bytes, bytes in repeated passages, number of such runs, digest of the rest."""
+    """Per document: bytes, bytes in repeated passages, number of such runs, digest of the rest and the rest as text.
+
+    A character that is only partly covered stays in the text.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return (with_ranges(docs)
-            .select("row.doc_id", _digest(F.col("row.text").cast("binary"), "ranges").alias("d"))
-            .select("doc_id", "d.*"))
+            .select("row.doc_id", _digest(F.col("row.text").cast("binary"), "ranges").alias("d"),
+                    _kept_text("row.text", "ranges").alias("text"))
+            .select("doc_id", "d.*", "text"))
