@@ -18,19 +18,20 @@ from lamina.operators.upsert import passes
 RECORD = "record"
 
 
-def first_success(replies: DataFrame, max_attempts: int = 3) -> DataFrame:
+def first_success(replies: DataFrame, max_attempts: int = 3, extra: Sequence[str] = ()) -> DataFrame:
     """Per request, its first attempt with status 200 among the first ``max_attempts``.
 
-    Output: ``request_id, endpoint, page, attempts, body``. Evaluating the
+    Output: ``request_id, endpoint, page, attempts, body`` and the ``extra`` columns. Evaluating the
     result fails when some request has no such attempt, so a job built on it
     writes nothing in that case.
     """
     ok = (F.col("status_code") == 200) & (F.col("attempt") <= max_attempts)
     best = replies.groupBy("request_id").agg(
-        F.min(F.when(ok, F.struct("attempt", "endpoint", "page", "body"))).alias("_ok"))
+        F.min(F.when(ok, F.struct("attempt", "endpoint", "page", "body", *extra))).alias("_ok"))
     ok = best.where(passes(F.col("_ok").isNotNull(), f"api: a request has no successful reply within {max_attempts} attempts"))
     return ok.select("request_id", F.col("_ok.endpoint").alias("endpoint"), F.col("_ok.page").alias("page"),
-                      F.col("_ok.attempt").alias("attempts"), F.col("_ok.body").alias("body"))
+                      F.col("_ok.attempt").alias("attempts"), F.col("_ok.body").alias("body"),
+                      *[F.col("_ok")[c].alias(c) for c in extra])
 
 
 def unwrap(bodies: DataFrame, body: str = "body") -> DataFrame:

@@ -209,6 +209,23 @@ def product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
         "id", *PRODUCTS.values, "valid_from", "valid_to")
 
 
+def order_item_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each order line with the interval in which it was current.
+
+    One row per order, product and delivery day, also if the values stayed the same. Lines
+    without an order or product id are never replaced, so their interval stays open.
+    """
+    from lamina.operators.asof import version_intervals
+    from lamina.operators.upsert import reduce_repeated_keys
+    keys = ORDER_ITEMS.keys
+    rows = bronze_rows(ORDER_ITEMS, delivered(spark, source_dir, ORDER_ITEMS.file))
+    reduced = reduce_repeated_keys(rows, keys, ORDER_ITEMS.values, PARTITION)
+    columns = [*ORDER_ITEMS.columns, "valid_from", "valid_to"]
+    replaced = version_intervals(reduced.filter(~any_null(keys)), keys, PARTITION)
+    kept = reduced.filter(any_null(keys)).withColumns({"valid_from": F.col(PARTITION), "valid_to": F.lit(None).cast("date")})
+    return replaced.select(*columns).unionByName(kept.select(*columns))
+
+
 def _replay_sql(file: str, shaped: str, keys: tuple[str, ...], values: tuple[str, ...]) -> str:
     """Reference SQL for a replayed current-state table, over the delivered file ``file``."""
     cols = ", ".join(keys + values)
@@ -246,3 +263,11 @@ SELECT id, id_marca, nome, categoria, delivery_dt AS valid_from,
        lead(delivery_dt) OVER (PARTITION BY id ORDER BY delivery_dt) AS valid_to
 FROM s WHERE rn = 1
 """
+ORDER_ITEM_VERSIONS_SQL = """
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY id_pedido, id_produto, delivery_dt ORDER BY vlr_unitario ASC NULLS FIRST,
+                                        qtd_produto ASC NULLS FIRST, flg_cancelado ASC NULLS FIRST) AS rn FROM pedido_item)
+SELECT id_pedido, id_produto, vlr_unitario, qtd_produto, flg_cancelado, delivery_dt AS valid_from,
+       CASE WHEN id_pedido IS NOT NULL AND id_produto IS NOT NULL
+            THEN lead(delivery_dt) OVER (PARTITION BY id_pedido, id_produto ORDER BY delivery_dt) END AS valid_to
+FROM s WHERE rn = 1
+"""

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
-from typing import Iterable, Sequence
+from typing import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -81,6 +81,24 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition: st
     _writer(cluster(df, partition, cluster_by), mode, "static", partition).parquet(path)
 
 
+def write_tables(tables: Mapping[str, DataFrame]) -> None:
+    """Replace several whole tables (path to rows) together.
+
+    All rows are stored beside their tables first. Only then is the replacement declared
+    valid, with one marker for all tables, and put in place. A job that fails before
+    leaves every table as it was; a stop after it is made good by :func:`finish_pending` of each table.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    for path in tables:
+        finish_pending(spark, path)
+    marker = f"{_pending_root(next(iter(tables)))}/valid-{time.time_ns():020d}"
+    staged = {path: _stage(df, path, "table", None, (), (), marker) for path, df in tables.items()}
+    fs, where = _file_system(spark, marker)
+    fs.create(where).close()
+    for path, stage in staged.items():
+        _swap(stage, spark, path)
+
+
 def _writer(df: DataFrame, mode: str, overwrite: str, partition: str | None):
     writer = df.write.mode(mode).option("partitionOverwriteMode", overwrite)
     return writer.partitionBy(partition) if partition else writer
@@ -103,15 +121,16 @@ def _pending_root(path: str) -> str:
 
 
 def _stage(df: DataFrame, path: str, kind: str, partition: str | None, cluster_by: Sequence[str],
-           emptied: Iterable) -> str:
+           emptied: Iterable, valid_with: str | None = None) -> str:
     """Store the new rows and what to do with them beside the table; return the folder.
 
     The rows' own success marker is written last, so a stage is either whole or ignored.
+    With ``valid_with``, it is also ignored until that file exists.
     """
     spark = df.sparkSession
     staged = f"{_pending_root(path)}/{time.time_ns():020d}"
     plan = json.dumps({"kind": kind, "partition": partition, "cluster_by": list(cluster_by),
-                       "schema": df.schema.json(), "emptied": [None if v is None else str(v) for v in emptied]})
+                       "schema": df.schema.json(), "emptied": [None if v is None else str(v) for v in emptied], "valid_with": valid_with})
     spark.createDataFrame([(plan,)], "value string").coalesce(1).write.text(f"{staged}/plan")
     df.write.parquet(f"{staged}/rows")
     return staged
@@ -146,7 +165,9 @@ def finish_pending(spark: SparkSession, path: str) -> None:
     for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
         staged = status.getPath()
         if fs.exists(staged.suffix("/rows/_SUCCESS")) and not fs.exists(staged.suffix("/done")):
-            _swap(staged.toString(), spark, path, made_here=False)
+            marker = json.loads(spark.read.text(f"{staged.toString()}/plan").first()[0]).get("valid_with")
+            if marker is None or _exists(spark, marker):
+                _swap(staged.toString(), spark, path, made_here=False)
 
 
 def partition_dir(path: str, column: str, value) -> str:

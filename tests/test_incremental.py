@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -55,3 +56,11 @@ def test_restart_reaches_same_tables(spark, stop_at):
                         .select(*GOLD_NAMES))
     want = expected_gold("sf0.001")
     assert got == want, diff(got, want)
+
+
+def test_table_after_a_run_date_ignores_later_files(spark):
+    day = dt.date(2024, 3, 31)
+    got = rows_of_spark(medallion.gold_orders_daily(spark, sf_dir("sf0.001"), day).select(*GOLD_NAMES))
+    _, rows = replay(sf_dir("sf0.001"), day)
+    want = Counter(tuple(norm(r[c]) for c in GOLD_NAMES) for r in rows)
+    assert got == want, diff(got, want)

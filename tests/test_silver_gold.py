@@ -14,6 +14,7 @@ SILVER = {
     "silver_orders": (silver.silver_orders, silver.SILVER_ORDERS_SQL),
     "silver_order_items": (silver.silver_order_items, silver.SILVER_ORDER_ITEMS_SQL),
     "product_versions": (silver.product_versions, silver.PRODUCT_VERSIONS_SQL),
+    "order_item_versions": (silver.order_item_versions, silver.ORDER_ITEM_VERSIONS_SQL),
 }
 
 
