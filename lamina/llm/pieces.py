@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 SPACE = "▁"
-#: Pre-tokens, and pairs of pieces, that a task remembers before it starts afresh, and the longest pre-token kept.
+#: Pre-tokens that a task remembers before it starts afresh, and the longest one kept.
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
 
@@ -81,25 +81,51 @@ class PieceEncoder:
         check_vocabulary(self._scores)
         self._automaton.make_automaton()
         self._by_bytes = min(self._scores.values()) - 10.0  # a character outside the vocabulary, for each of its bytes
+        self._edges = Remembered(self._growth)
         self._apart = lru_cache(maxsize=REMEMBERED)(self._stay_apart)
         self._ids = Remembered(self._solve)
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two neighbouring pieces ends in just these pieces."""
-        parts = list(left + right)
-        while True:
-            scores = [self._scores.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((x for x in scores if x is not None), default=None)
-            if best is None:
-                return parts == [left, right]
+    def _growth(self, piece: str) -> tuple[list, list] | None:
+        """How the last and the first part of a piece grow while its characters merge.
+
+        Each is a list of parts with the score of the merge that takes the part up. None if merging never gives the piece.
+        """
+        parts = list(piece)
+        lasts, firsts = [], []
+        while len(parts) > 1:
+            scores = [self._scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == -np.inf:
+                return None
             at = scores.index(best)
+            if at == len(parts) - 2:
+                lasts.append((parts[-1], best))
+            if at == 0:
+                firsts.append((parts[0], best))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return lasts + [(piece, -np.inf)], firsts + [(piece, -np.inf)]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are; ``left`` may be empty.
+
+        They don't stay if two parts at their border merge before either is taken up on its own side.
+        Of equal merges the one further left comes first.
+        """
+        before, after = self._edges[left], self._edges[right]
+        if before is None or after is None:
+            return False
+        for last, last_until in before[0] if left else ():
+            for first, first_until in after[1]:
+                score = self._scores.get(last + first)
+                if score is not None and score > last_until and score >= first_until:
+                    return False
+        return True
 
     def _solve(self, token: str) -> bytes:
         """Ids of one pre-token as little-endian 32-bit numbers."""
         best = [0.0] + [None] * len(token)
         back: list[tuple[int, int]] = [(0, -1)] * (len(token) + 1)
-        matches = self._automaton.iter(token)
+        apart, matches = self._apart, self._automaton.iter(token)
         match = next(matches, None)
         for end in range(1, len(token) + 1):
             char = token[end - 1]
@@ -107,9 +133,10 @@ class PieceEncoder:
                 piece, length, score = match[1]
                 start = end - length
                 total = best[start] + score
-                if (best[end] is None or total > best[end]) and (
-                        back[start][1] < 0 or self._apart(token[back[start][0]:start], token[start:end])):
-                    best[end], back[end] = total, (start, piece)
+                if best[end] is None or total > best[end]:
+                    earlier, known = back[start]
+                    if apart(token[earlier:start] if known >= 0 else "", token[start:end]):
+                        best[end], back[end] = total, (start, piece)
                 match = next(matches, None)
             if best[end] is None:
                 best[end] = best[end - 1] + self._by_bytes * len(char.encode("utf-8", "surrogatepass"))
