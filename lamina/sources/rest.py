@@ -10,7 +10,9 @@ Spark retry a task and send its requests again.
 
 from __future__ import annotations
 
+import heapq
 import http.client
+import itertools
 import json
 import time
 import urllib.error
@@ -23,6 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 REPLY_SCHEMA = "request_id bigint, endpoint string, page int, attempts int, body string"
+REPLY_COLUMNS = ["request_id", "endpoint", "page", "attempts", "body"]
+#: Failed requests that a task keeps for their next attempt while it sends others.
+MOST_WAITING = 1000
 #: Status of an attempt that brought no complete reply.
 NO_REPLY = 0
 
@@ -97,23 +102,39 @@ def fetch(requests: DataFrame, transport: Transport, max_attempts: int = 3,
           backoff: Backoff = Backoff(), sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """One reply per request: the first attempt with status 200, within ``max_attempts``.
 
-    Failed attempts (any other status) wait ``backoff.delay(attempt)`` seconds
-    before the next one. A request without success fails its task and the job.
+    A failed attempt (any other status) is followed by the next one after ``backoff.delay(attempt)``
+    seconds at the earliest. Other requests are sent meanwhile, so a task waits for many failed
+    requests at once. A request without success fails its task and the job.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[tuple[float, int, dict, int]] = []  # when it is due, order of failing, request, attempt
+        failures = itertools.count()
+
+        def send(req: dict, attempt: int) -> list[tuple]:
+            status, body = transport.send(req, attempt)
+            if status == 200:
+                return [(req["request_id"], req["endpoint"], req["page"], attempt, body)]
+            if attempt >= max_attempts:
+                raise RuntimeError(
+                    f"request {req['request_id']} failed after {max_attempts} attempts, last with status {status}")
+            heapq.heappush(waiting, (time.monotonic() + backoff.delay(attempt), next(failures), req, attempt + 1))
+            return []
+
+        def send_again(most: int) -> Iterator[tuple]:
+            """Next attempts that are due; waits for more until at most ``most`` requests are left."""
+            while waiting and (len(waiting) > most or waiting[0][0] <= time.monotonic()):
+                due, _, req, attempt = heapq.heappop(waiting)
+                pause = due - time.monotonic()
+                if pause > 0:
+                    sleep(pause)
+                yield from send(req, attempt)
+
         for batch in batches:
             out = []
             for req in batch.to_dict("records"):
-                for attempt in range(1, max_attempts + 1):
-                    status, body = transport.send(req, attempt)
-                    if status == 200:
-                        out.append((req["request_id"], req["endpoint"], req["page"], attempt, body))
-                        break
-                    if attempt < max_attempts:
-                        sleep(backoff.delay(attempt))
-                else:
-                    raise RuntimeError(
-                        f"request {req['request_id']} failed after {max_attempts} attempts, last with status {status}")
-            yield pd.DataFrame(out, columns=["request_id", "endpoint", "page", "attempts", "body"])
+                out += send(req, 1)
+                out += send_again(MOST_WAITING)
+            yield pd.DataFrame(out, columns=REPLY_COLUMNS)
+        yield pd.DataFrame(send_again(0), columns=REPLY_COLUMNS)
 
     return requests.mapInPandas(run, REPLY_SCHEMA)

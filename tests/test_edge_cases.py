@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -216,6 +217,28 @@ def test_fetch_retries_with_backoff(spark):
     assert Backoff().delay(1) == 2.0 and Backoff().delay(5) == 10.0
 
 
+def test_fetch_waits_for_failed_requests_together(spark):
+    class BusyTransport:
+        """Made-up transport: each request's first attempt fails; the body of the second has its times."""
+
+        def __init__(self):
+            self.failed = {}
+
+        def send(self, request, attempt):
+            now = time.monotonic()
+            if attempt == 1:
+                self.failed[request["request_id"]] = now
+                return 503, "busy"
+            return 200, f"{self.failed[request['request_id']]} {now}"
+
+    reqs = spark.range(30).selectExpr("id AS request_id", "'orders' AS endpoint", "1 AS page").coalesce(1)
+    rows = fetch(reqs, BusyTransport(), backoff=Backoff(0.3, 0.3)).collect()
+    times = [tuple(map(float, r["body"].split())) for r in rows]
+    assert sorted(r["request_id"] for r in rows) == list(range(30)) and {r["attempts"] for r in rows} == {2}
+    assert all(again - failed >= 0.3 for failed, again in times)
+    assert max(again for _, again in times) - min(again for _, again in times) < 4  # one by one: 8.7 s
+
+
 # -- quality rules --------------------------------------------------------------
 
 def test_quality_report_and_quarantine(spark):
