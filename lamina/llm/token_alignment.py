@@ -31,6 +31,8 @@ from lamina.llm.work import stored
 STEP = 1 << 19
 #: Characters of text whose links are gathered in one batch, from several steps.
 BATCH = 4 << 20
+#: Batches that one task brings together with the counts of their pairs, on average.
+BATCHES_A_TASK = 4
 #: The split pattern of the byte-level BPE.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"
@@ -250,14 +252,16 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     a ``▁`` of their own): their figures are 0 and the digest is an empty string. Special tokens inside texts are plain text.
     Both files must be readable under these paths on every worker.
     """
-    batches = stored(docs.select("doc_id", "text").mapInArrow(_align(a_file, b_file), BATCH_TYPE), "aligned-texts")
+    batches = stored(docs.select("doc_id", "text").mapInArrow(_align(a_file, b_file), BATCH_TYPE), "aligned-texts", wide=True)
+    # Batches are large rows, so the number of partitions follows theirs and no task sorts more than a few.
+    parts = max(1, -(-batches.count() // BATCHES_A_TASK))
     pairs = batches.select("batch", F.posexplode(F.arrays_zip("a", "b", "n")).alias("place", "pair")).select("batch", "place", "pair.*")
     counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("count"))
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
     known = counts.join(highest, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best"))
-    back = pairs.join(known, ["a", "b"]).groupBy("batch").agg(F.collect_list(F.struct("place", "count", "best")).alias("known"))
+    back = pairs.join(known, ["a", "b"]).repartition(parts, "batch").groupBy("batch").agg(F.collect_list(F.struct("place", "count", "best")).alias("known"))
     empty = F.array().cast("array<struct<place: int, count: long, best: boolean>>")
-    scored = (batches.select("batch", "texts", "pair").join(back, "batch", "left").select("texts", "pair", F.coalesce("known", empty).alias("known"))
+    scored = (batches.select("batch", "texts", "pair").repartition(parts, "batch").join(back, "batch", "left").select("texts", "pair", F.coalesce("known", empty).alias("known"))
               .mapInArrow(_score, "text struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>, "
                                   "n_best long, count_sum long"))
     return scored.select("text.doc_id", "text.n_a", "text.n_b", "text.n_groups", "text.n_links", "n_best", "count_sum", "text.groups_sha256")
