@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from lamina.operators.records import first_success
 from lamina.operators.upsert import merge_upsert
 from lamina.plans import api, extension, medallion, silver
 from lamina.schemas import FILE_SCHEMAS, ORDERS
-from lamina.session import work_location
+from lamina.session import checkpoint_root, work_location
 from lamina.sources import tables
 from lamina.sources.files import delivered, read_csv_by_header
 from lamina.streaming.silver_stream import start_silver_stream
@@ -45,6 +47,16 @@ def test_stopped_partition_swap_is_completed(spark, monkeypatch, stop_after):
     assert sorted(map(tuple, tables.read_table(spark, path, moved.schema).collect())) == [(1, D[2]), (2, D[1]), (3, D[2])]
 
 
+def test_replaced_partitions_leave_no_copy(spark):
+    path = work_location(spark, "replaced")
+    tables.replace_partitions(spark.createDataFrame([(1, D[0]), (2, D[1]), (3, None)], ROWS), path, "day", None)
+    copies = set(Path(urlparse(checkpoint_root(spark)).path).glob("rdd-*"))
+    tables.replace_partitions(spark.createDataFrame([(4, None), (5, D[2])], ROWS), path, "day", {D[0], D[2], None})
+    assert sorted(map(tuple, tables.read_table(spark, path, spark.createDataFrame([], ROWS).schema).collect())) == [
+        (2, D[1]), (4, None), (5, D[2])]
+    assert set(Path(urlparse(checkpoint_root(spark)).path).glob("rdd-*")) == copies
+
+
 def test_failed_load_keeps_the_old_table(spark):
     path = work_location(spark, "failed")
     good = spark.range(5)
