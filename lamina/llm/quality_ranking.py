@@ -4,20 +4,27 @@ Labelled texts of good and poor quality form preference pairs. The probability
 that one text is preferred is the logistic function of the difference of their
 scores, and a score is linear in features of the text alone: how often each byte
 and each pair of character kinds occurs, and how much of the text repeats itself.
-Training minimises the logistic loss on feature differences. A quantile of the
-training scores, the share of poor texts among the labels, becomes the threshold.
+Training minimises the mean logistic loss over all pairs of a good and a poor text. The
+pairs are never built: a text's share of the slope depends only on its own score and on
+how the scores of the other kind are distributed, so two sums over the texts give
+the slope. A quantile of the training scores, the share of poor texts among the labels,
+becomes the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-#: Most labelled texts that training reads; the same ones on every run, chosen by a hash of their id.
-TRAINING_TEXTS = 20_000
+from lamina.llm.work import stored
+
+#: Training scores are counted in this many bins of this width; the mean score is 0 and lies in the middle.
+BINS, BIN_WIDTH = 4096, 1 / 32
 #: Score from which a text counts as good.
 ACCEPTED = 0.3
 
@@ -61,26 +68,105 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(above, -30, 30)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 60_000, steps: int = 300,
-                    rate: float = 0.5, decay: float = 1e-4) -> QualityModel:
-    """Learn from random pairs of a good and a poor text; without both kinds all scores are equal."""
-    weights = np.zeros(features.shape[1])
-    if good.all() or not good.any():
-        return QualityModel(weights, 0.0, 1.0)
-    rng = np.random.default_rng(0)
-    scale = features.std(axis=0) + 1e-3
-    ahead = features[rng.choice(np.flatnonzero(good), pairs)] - features[rng.choice(np.flatnonzero(~good), pairs)]
-    ahead = (ahead / scale).astype(np.float32)
-    pace = np.full(len(weights), 1e-8)
+def _total(features: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``part(features, good)`` over all texts; every task returns one short vector."""
+    def add(batches):
+        total = None
+        for batch in batches:
+            rows = np.frombuffer(b"".join(batch.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)
+            if len(rows):
+                found = part(rows.astype(np.float64), batch.column("label").to_numpy() == 1)
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
+    return sum(np.frombuffer(bytes(r["total"])) for r in features.mapInArrow(add, "total binary").collect())
+
+
+def _bins(scores: np.ndarray) -> np.ndarray:
+    return np.clip(np.floor(scores / BIN_WIDTH) + BINS // 2, 0, BINS - 1).astype(np.int64)
+
+
+def _quantile(counts: np.ndarray, share: float) -> float:
+    """The score below which ``share`` of the counted texts lie."""
+    upto = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()
+    held = np.flatnonzero(counts)
+    at = held[min(np.searchsorted(upto[held + 1], share), len(held) - 1)]
+    return (at - BINS // 2 + (share - upto[at]) / (upto[at + 1] - upto[at])) * BIN_WIDTH
+
+
+def _descent(slope: np.ndarray, past: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Direction of the next step, from the slope and how it changed over the last steps (L-BFGS)."""
+    out, factors = -slope, []
+    for step, change in reversed(past):
+        factors.append(step @ out / (step @ change))
+        out = out - factors[-1] * change
+    if past:
+        step, change = past[-1]
+        out = out * (step @ change / (change @ change))
+    for (step, change), factor in zip(past, reversed(factors)):
+        out = out + step * (factor - change @ out / (step @ change))
+    return out
+
+
+def fit_preferences(features: DataFrame, steps: int = 20, decay: float = 1e-4, least_gain: float = 1e-5) -> QualityModel:
+    """Learn from all pairs of a good and a poor text; without both kinds all scores are equal.
+
+    ``features`` has a row per text: ``label`` (1 good, 0 poor) and ``features``. It is read twice a step.
+    """
+    def moments(rows, good):
+        return np.concatenate([[good.sum(), (~good).sum()], rows.sum(axis=0), (rows**2).sum(axis=0)])
+
+    sums = _total(features, moments)
+    if np.ndim(sums) == 0 or not sums[:2].all():
+        return QualityModel(np.zeros(FEATURES), 0.0, 1.0)
+    n_good, n_poor = sums[:2]
+    mean, squares = np.split(sums[2:] / (n_good + n_poor), 2)
+    scale = np.sqrt(np.maximum(squares - mean**2, 0)) + 1e-3
+
+    def counts(weights):
+        def count(rows, good):
+            return np.bincount(_bins((rows - mean) @ (weights / scale)) + BINS * good, minlength=2 * BINS).astype(np.float64)
+        return np.split(_total(features, count), 2)
+
+    ahead = np.arange(1 - BINS, BINS) * BIN_WIDTH  # by how much a good text's score exceeds a poor one's
+    surprise = np.logaddexp(0, -ahead)
+    wrong = np.exp(-np.logaddexp(0, ahead))
+
+    def loss(weights, poor, good):
+        return good @ np.convolve(surprise, poor, "valid") / (n_good * n_poor) + decay / 2 * weights @ weights
+
+    def slope(weights, poor, good):
+        pull = np.concatenate([np.convolve(wrong[::-1], good, "valid"), -np.convolve(wrong, poor, "valid")]) / (n_good * n_poor)
+
+        def pulled(rows, is_good):
+            rows = (rows - mean) / scale
+            return pull[_bins(rows @ weights) + BINS * is_good] @ rows
+        return _total(features, pulled) + decay * weights
+
+    weights = np.zeros(FEATURES)
+    held = counts(weights)
+    now, down = loss(weights, *held), slope(weights, *held)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(steps):
-        wrong = 1 / (1 + np.exp(np.clip(ahead @ weights.astype(np.float32), -30, 30)))
-        slope = -(wrong @ ahead) / pairs + decay * weights
-        pace += slope**2
-        weights -= rate * slope / np.sqrt(pace)
-    weights /= scale
-    scores = features @ weights
-    low, high = np.median(scores[~good]), np.median(scores[good])
-    return QualityModel(weights, float(np.quantile(scores, 1 - good.mean())), float(max(high - low, 1e-6) / 8))
+        step = _descent(down, past)
+        for _ in range(12):
+            tried = counts(weights + step)
+            then = loss(weights + step, *tried)
+            if then < now:
+                break
+            step = step / 2
+        else:
+            break
+        gain, weights, held, now = now - then, weights + step, tried, then
+        if gain < least_gain:
+            break
+        before, down = down, slope(weights, *held)
+        if step @ (down - before) > 1e-12:
+            past = [*past, (step, down - before)][-10:]
+    poor, good = held
+    weights = weights / scale
+    threshold = _quantile(poor + good, n_poor / (n_good + n_poor)) + mean @ weights
+    return QualityModel(weights, float(threshold), float(max(_quantile(good, 0.5) - _quantile(poor, 0.5), 1e-6) / 8))
 
 
 _SCORES = T.DoubleType()
@@ -101,22 +187,16 @@ def _features(text: pd.Series) -> pd.Series:
     return pd.Series([text_features(t).tobytes() for t in text], dtype=object)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_TEXTS) -> QualityModel:
-    """Fit on at most ``sample`` labelled texts.
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled texts.
 
     ``labels`` has doc_id and quality (1 good, 0 poor). Rows with other values or
     without a text do not take part.
     """
-    chosen = (labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample))
-    # At most ``sample`` rows of two numbers, so this side may be sent to every task.
-    rows = (docs.select("doc_id", "text").where("text IS NOT NULL")
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "label", _features("text").alias("features"))
-            .toPandas().sort_values(["doc_id", "label", "features"]))
-    if rows.empty:
-        return QualityModel(np.zeros(FEATURES), 0.0, 1.0)
-    features = np.stack([np.frombuffer(f, np.float32) for f in rows["features"]])
-    return fit_preferences(features, rows["label"].to_numpy() == 1)
+    chosen = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
+    # Features are shorter than most texts, so they are made before rows move to their labels.
+    rows = docs.where("text IS NOT NULL").select("doc_id", _features("text").alias("features")).join(chosen, "doc_id")
+    return fit_preferences(stored(rows.select("label", "features"), "quality-features"))
 
 
 def scored(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

@@ -45,6 +45,38 @@ def test_held_out_labels_do_not_change_the_model(spark, documents):
     assert kept == again and 0 < len(kept) < 150
 
 
+def test_every_labelled_text_counts(spark):
+    """The slope that training follows is that of all pairs, and each text moves the model."""
+    rng = np.random.default_rng(5)
+    rows = rng.random((300, ranking.FEATURES)).astype(np.float32)
+    good = rng.random(300) < 0.6
+    rows[good, 7] += 0.3
+
+    def fitted(keep):
+        table = [(int(g), r.tobytes()) for r, g in zip(rows[keep], good[keep])]
+        return ranking.fit_preferences(spark.createDataFrame(table, "label int, features binary").repartition(3), steps=1)
+    everything = np.arange(300)
+    scale = rows.std(axis=0) + 1e-3
+    gap = (rows[good].mean(axis=0) - rows[~good].mean(axis=0)) / scale  # at equal scores every pair pulls alike
+    got = fitted(everything).weights * scale
+    assert got @ gap / np.linalg.norm(got) / np.linalg.norm(gap) > 0.99999
+    assert all(np.abs(fitted(everything != i).weights - fitted(everything).weights).max() > 1e-6 for i in (0, 150, 299))
+
+
+def test_training_has_no_upper_limit(spark, documents):
+    """All labelled texts reach the training, however many there are (made-up texts of two kinds)."""
+    docs = spark.range(21_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'plain words here', '$$$ 99 ##') AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 = 0 AS INT) AS quality")
+    seen = []
+    original = ranking.fit_preferences
+    ranking.fit_preferences = lambda features: seen.append(features.count()) or original(features, steps=1)
+    try:
+        ranking.train(docs, labels)
+    finally:
+        ranking.fit_preferences = original
+    assert seen == [21_000]
+
+
 def test_odd_rows_have_scores(spark, documents):
     texts, quality = made_up_labelled_texts(150)
     docs = documents([*texts, None, "", " \n", "long " * 200_000, (3, texts[3])]).selectExpr("*", "lang AS quality")
