@@ -10,6 +10,8 @@ from lamina.plans.gold import analysis_rows
 MIN_ORDERS = 5
 #: Products of one order that one task pairs with the others.
 SLICE = 200
+#: Order lines that one task pairs up. Pairs outnumber lines, so the number of tasks follows the lines.
+TASK_LINES = 200_000
 
 
 def product_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
@@ -19,23 +21,26 @@ def product_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     per order. Products in too few orders are left out before pairs are built, since no pair of theirs can
     qualify. A large order is cut into slices: each is paired with the whole order in a task
     of its own. Pairs are counted within every task before they are shuffled, so popular products don't
-    gather in one.
+    gather in one. Numbers stand for the products meanwhile, so that these counts take little memory.
     """
     held = lines.where("id_pedido IS NOT NULL AND id_produto IS NOT NULL").select("id_pedido", "id_produto").distinct().checkpoint()
-    n = held.agg(F.count_distinct("id_pedido")).first()[0]
-    common = held.groupBy("id_produto").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
-    kept = held.join(common, "id_produto", "left_semi").withColumn(
-        "slices", F.ceil(F.count("*").over(Window.partitionBy("id_pedido")) / SLICE))
-    a = kept.select("id_pedido", F.col("id_produto").alias("id_produto_a"),
-                    F.pmod(F.xxhash64("id_produto"), "slices").alias("slice"))
-    b = kept.select("id_pedido", F.col("id_produto").alias("id_produto_b"),
+    n, size = held.agg(F.count_distinct("id_pedido"), F.count("*")).first()
+    tasks = -(-size // TASK_LINES) or 1
+    common = (held.groupBy("id_produto").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+              .withColumn("code", F.monotonically_increasing_id()).checkpoint())
+    kept = held.join(common, "id_produto").select(
+        "id_pedido", "code", F.ceil(F.count("*").over(Window.partitionBy("id_pedido")) / SLICE).alias("slices"))
+    a = kept.select("id_pedido", F.col("code").alias("code_a"), F.pmod(F.xxhash64("code"), "slices").alias("slice"))
+    b = kept.select("id_pedido", F.col("code").alias("code_b"),
                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
-    pairs = (a.join(b, ["id_pedido", "slice"]).where("id_produto_a < id_produto_b")
-              .groupBy("id_produto_a", "id_produto_b").agg(F.count("*").alias("orders_both"))
+    together = ["id_pedido", "slice"]
+    pairs = (a.repartition(tasks, *together).join(b.repartition(tasks, *together).hint("merge"), together).where("code_a < code_b")
+              .groupBy("code_a", "code_b").agg(F.count("*").alias("orders_both"))
               .where(F.col("orders_both") >= min_orders))
     for side in "ab":
-        pairs = pairs.join(common.select(F.col("id_produto").alias(f"id_produto_{side}"), F.col("orders").alias(f"orders_{side}")),
-                           f"id_produto_{side}")
+        pairs = pairs.join(common.select(F.col("code").alias(f"code_{side}"), F.struct("id_produto", "orders").alias(side)), f"code_{side}")
+    pairs = pairs.select("orders_both", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).select(
+        "orders_both", *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ("id_produto", "orders")])
     lift = F.col("orders_both") * F.lit(float(n)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("id_produto_a", "id_produto_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
 

@@ -23,3 +23,11 @@ def test_pairs_equal_a_plain_count(spark, monkeypatch):
     assert want
     assert rows_of_spark(baskets.product_pairs(spark.createDataFrame(rows, "id_pedido string, id_produto string"))) == want
     assert baskets.product_pairs(spark.createDataFrame([], "id_pedido string, id_produto string")).count() == 0
+
+
+def test_small_tasks_find_the_same_pairs(spark, monkeypatch):
+    rows = [(f"o{i}", f"p{p}") for i in range(30) for p in range(i % 7)]
+    lines = spark.createDataFrame(rows, "id_pedido string, id_produto string")
+    want = rows_of_spark(baskets.product_pairs(lines))
+    monkeypatch.setattr(baskets, "TASK_LINES", 8)
+    assert want and rows_of_spark(baskets.product_pairs(lines)) == want
