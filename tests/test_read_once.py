@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from lamina.operators.records import first_success
 from lamina.plans import gold
 from lamina.schemas import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -22,3 +23,12 @@ def test_analysis_rows_read_every_table_once(spark, capsys):
     touched = spark.createDataFrame([("o1", DAY)], "_t_id string, _t_day date")
     rows = gold.incremental_rows(state["orders"], state["order_items"], *versions, touched)
     assert plan_of(rows, capsys).count("Scan ExistingRDD") == 5
+
+
+def test_replies_are_not_sorted_where_they_are_read(spark, capsys):
+    replies = spark.createDataFrame([(1, "orders", 1, 1, 200, "[]")],
+                                    "request_id long, endpoint string, page int, attempt int, status_code int, body string")
+    found = first_success(replies)
+    below = plan_of(found, capsys).partition("Exchange")[2]
+    assert below and "Sort" not in below
+    assert [r.body for r in found.collect()] == ["[]"]
