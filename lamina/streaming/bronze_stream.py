@@ -23,7 +23,8 @@ def start_bronze_stream(spark: SparkSession, files_path: str, entity: Entity, ta
     reader = spark.readStream.schema(FILE_SCHEMAS[entity.file])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = bronze_rows(entity, reader.parquet(files_path))
+    # Dealt by day, so a task sorts a few days instead of all it has read, and a batch adds few files to a day.
+    rows = bronze_rows(entity, reader.parquet(files_path)).repartition(PARTITION)
     writer = (rows.writeStream.format("parquet").partitionBy(PARTITION)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

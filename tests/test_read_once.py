@@ -7,6 +7,7 @@ import datetime as dt
 from lamina.operators.records import first_success
 from lamina.plans import gold
 from lamina.schemas import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS
+from lamina.streaming.bronze_stream import start_bronze_stream
 
 DAY = dt.date(2024, 1, 2)
 
@@ -32,3 +33,13 @@ def test_replies_are_not_sorted_where_they_are_read(spark, capsys):
     below = plan_of(found, capsys).partition("Exchange")[2]
     assert below and "Sort" not in below
     assert [r.body for r in found.collect()] == ["[]"]
+
+
+def test_streamed_batch_adds_one_file_to_a_day(spark, tmp_path):
+    files = spark.createDataFrame([(f"o{i}", "p1", 1.0, 1, "N", DAY) for i in range(40)],
+                                  "id_pedido string, id_produto string, vlr_unitario double, qtd_produto long, "
+                                  "flg_cancelado string, delivery_dt date")
+    files.repartition(4).write.parquet(f"{tmp_path}/files")
+    start_bronze_stream(spark, f"{tmp_path}/files", ORDER_ITEMS, f"{tmp_path}/table", f"{tmp_path}/log").awaitTermination()
+    assert len(list((tmp_path / "table").glob("*/*.parquet"))) == 1
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 40
