@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from lamina.operators import records
 from lamina.operators.records import first_success
 from lamina.plans import gold
+from lamina.plans.api import clean_endpoints
 from lamina.schemas import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS
 from lamina.streaming.bronze_stream import start_bronze_stream
 
@@ -35,6 +37,16 @@ def test_replies_are_not_sorted_where_they_are_read(spark, capsys):
     assert [r.body for r in found.collect()] == ["[]"]
 
 
+def test_reply_texts_get_as_many_tasks_as_they_fill(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "TASK_TEXT", 100)
+    # Customers made up for the test; each stands in two replies.
+    replies = spark.createDataFrame([(i, "customers", i, 1, 200, f'[{{"id": {1000 + i // 2}, "name": "Customer"}}]') for i in range(60)],
+                                    "request_id long, endpoint string, page int, attempt int, status_code int, body string")
+    endpoints = clean_endpoints(spark, replies, f"{tmp_path}/records")
+    assert first_success(replies).rdd.getNumPartitions() == endpoints.distinct("customers").rdd.getNumPartitions() == 21
+    assert endpoints.distinct("customers").count() == 30
+
+
 def test_streamed_batch_adds_one_file_to_a_day(spark, tmp_path):
     files = spark.createDataFrame([(f"o{i}", "p1", 1.0, 1, "N", DAY) for i in range(40)],
                                   "id_pedido string, id_produto string, vlr_unitario double, qtd_produto long, "
