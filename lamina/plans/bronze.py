@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from lamina.functions import month_key_from_date, month_key_from_parts
 from lamina.schemas import BRANDS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, TARGETS, Entity
 from lamina.sources.files import DELIVERY_DT, delivered
-from lamina.sources.tables import conform, partition_values, read_table, replace_partitions
+from lamina.sources.tables import conform, read_table, replace_partitions
 
 PARTITION = "aud_partition_dt"
 
@@ -67,8 +67,7 @@ def load_days(entity: Entity, file_rows: DataFrame, path: str,
     if days is None:
         replace_partitions(shaped, path, PARTITION, None, cluster_by=entity.bronze_cluster)
         return None
-    replace_partitions(shaped, path, PARTITION, days, cluster_by=entity.bronze_cluster,
-                       present=partition_values(rows, DELIVERY_DT))
+    replace_partitions(shaped, path, PARTITION, days, cluster_by=entity.bronze_cluster)
     return days
 
 

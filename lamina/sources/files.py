@@ -83,13 +83,15 @@ def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str],
     missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise ValueError(f"delivered file lacks columns {missing}; header has {names}")
-    # A header is the row that holds exactly the column names, in any order.
+    # A header is the row that holds exactly the column names, in any order. Most rows are told apart by their first field.
     plain = reader.option("header", False).schema(", ".join(f"_c{i} string" for i in range(len(names)))).csv(paths)
-    lines = plain.select(F.array(*plain.columns).alias("line"), F.col("_metadata.file_path").alias("file"))
-    is_header = F.coalesce(F.array_sort("line") == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
-    headers = lines.where(is_header).select("file", F.col("line").alias("header")).distinct()
-    bound = lines.where(~is_header).join(headers, "file", "left").where(
-        passes(F.col("header").isNotNull(), "a delivered file has no header row, or other columns than the rest"))
-    columns = [F.element_at("line", F.array_position("header", f.name).cast("int")).cast(f.dataType).alias(f.name)
-               for f in schema.fields]
+    maybe = F.col("_c0").isin(names)
+    is_header = F.coalesce(maybe & (F.array_sort(F.array(*plain.columns)) == F.array(*[F.lit(n) for n in sorted(names)])), F.lit(False))
+    file, line = F.col("_metadata.file_path").alias("file"), F.array(*plain.columns).alias("line")
+    headers = plain.where(maybe).where(is_header).select(file, line).distinct().select(
+        "file", *[F.array_position("line", f.name).cast("int").alias(f"_at_{f.name}") for f in schema.fields])
+    # There is one header a file, so the rows stay where they are read.
+    bound = plain.where(~is_header).select(file, line).join(F.broadcast(headers), "file", "left").where(
+        passes(F.col(f"_at_{schema.fields[0].name}").isNotNull(), "a delivered file has no header row, or other columns than the rest"))
+    columns = [F.element_at("line", F.col(f"_at_{f.name}")).cast(f.dataType).alias(f.name) for f in schema.fields]
     return bound.select(*columns, *([F.col("file").alias(file_column)] if file_column else []))

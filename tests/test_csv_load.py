@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from lamina.plans.bronze import read_bronze
+from lamina.plans.bronze import load_days, read_bronze
 from lamina.plans.csv_load import load_csv_days, load_csv_snapshots
 from lamina.schemas import BRANDS, ENTITIES, FILE_SCHEMAS, ORDERS
 from lamina.session import work_location
@@ -40,6 +41,22 @@ def test_header_orders_reloads_and_empty_days(spark, tmp_path):
         load_csv_days(spark, BRANDS, str(tmp_path), path, [DAYS[2]])
 
 
+def test_delivered_rows_are_read_once(spark):
+    path = work_location(spark, "read_once")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    rows = spark.createDataFrame([("1", "A", DAYS[0]), ("2", "B", DAYS[1])], "id string, nome string, delivery_dt date")
+    for times in (1, 2):
+        load_days(BRANDS, rows.where(counted("id")), path, DAYS)
+        assert read.value == 2 * times
+        assert brands(spark, path) == [(1, "1", "A"), (2, "2", "B")]
+
+
 def test_failed_load_keeps_the_day(spark, tmp_path):
     path = work_location(spark, "csv_orders")
     put(tmp_path, "pedido", DAYS[0], "id,data,sgl_uf_entrega,vlr_total\n1,2024-01-01,SP,2.5\n")
